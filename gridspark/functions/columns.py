@@ -83,8 +83,14 @@ def utc_hour(c) -> Column:
 
 
 def split_csv_fields(line) -> Column:
-    """Array of the raw fields of a CSV line; commas inside double quotes do not split."""
-    return F.split(_col(line), CSV_SEPARATOR_PATTERN, -1)
+    """Array of the raw fields of a CSV line; commas inside double quotes do not split.
+
+    Lines without a double quote (nearly all) take a plain split; only quoted lines
+    pay for the quote-aware pattern, whose look-ahead rescans the rest of the line.
+    """
+    c = _col(line)
+    return F.when(c.contains('"'), F.split(c, CSV_SEPARATOR_PATTERN, -1)) \
+        .otherwise(F.split(c, ",", -1))
 
 
 def unquote(field) -> Column:
@@ -111,3 +117,10 @@ def exact_ratio(numerator, denominator, places: int, factor: int = 1) -> Column:
     signed = quotient * F.signum(n).cast("long") * F.signum(d).cast("long")
     scaled = signed.cast("decimal(20,0)") / F.lit(10 ** places).cast(f"decimal({places + 1},0)")
     return F.when(d != 0, scaled.cast(f"decimal(38,{places})"))
+
+
+def mean(c) -> Column:
+    """Unrounded mean of non-NULL values as a double: the exact decimal sum divided
+    once by the count (``avg`` on decimals would keep only four extra places).
+    NULL when there are no values."""
+    return F.try_divide(F.sum(_col(c)).cast("double"), F.count(_col(c)))

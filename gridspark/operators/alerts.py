@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.functions import as_double, half_up, utc_date
+from gridspark.functions import as_double, half_up, mean, utc_date
 from gridspark.operators.dimensions import bounded_broadcast, with_node_attributes
 
 # Normal frequency band in Hz; values strictly outside it raise an alert.
@@ -90,7 +90,7 @@ def rolling_consumption_windows(events: DataFrame, time_col: str = "event_time",
                                 length: str = "15 minutes", slide: str = "5 minutes") -> DataFrame:
     """Per node and hopping window: mean consumption and event count."""
     agg = (events.groupBy(F.window(time_col, length, slide).alias("w"), "node_id")
-           .agg(F.avg("consumption_mwh").alias("_avg"), F.count(F.lit(1)).alias("reading_count")))
+           .agg(mean("consumption_mwh").alias("_avg"), F.count(F.lit(1)).alias("reading_count")))
     return agg.select(F.col("w.end").alias("window_end"), "node_id",
                       as_double("_avg").alias("rolling_avg_consumption_mwh"), "reading_count")
 
@@ -122,8 +122,8 @@ def hourly_event_summary(events: DataFrame, time_col: str = "event_time",
     agg = (events.groupBy(F.window(time_col, window).alias("w"), "node_id")
            .agg(as_double(F.sum("consumption_mwh")).alias("total_consumption_mwh"),
                 as_double(F.sum("generation_mwh")).alias("total_generation_mwh"),
-                as_double(F.avg("voltage_kv")).alias("avg_voltage_kv"),
-                as_double(F.avg("power_factor")).alias("avg_power_factor"),
+                mean("voltage_kv").alias("avg_voltage_kv"),
+                mean("power_factor").alias("avg_power_factor"),
                 F.count_if(F.col("outage_flag")).alias("outage_count"),
                 F.count_if(F.col("is_peak_demand")).alias("peak_demand_count"),
                 F.count(F.lit(1)).alias("reading_count")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.functions import as_double, exact_ratio, half_up, utc_date, utc_hour
+from gridspark.functions import as_double, exact_ratio, half_up, mean, utc_date, utc_hour
 from gridspark.operators.dimensions import with_node_attributes
 
 # Registry record used when a node id has several: smallest of these columns.
@@ -21,7 +21,7 @@ def hourly_consumption_stats(clean: DataFrame) -> DataFrame:
     ts = F.col("reading_timestamp")
     return (clean.groupBy("node_id", F.year(ts).alias("year"), F.month(ts).alias("month"),
                           F.dayofmonth(ts).alias("day"), F.hour(ts).alias("hour"))
-            .agg(as_double(F.avg("consumption_mwh")).alias("avg_consumption_mwh"),
+            .agg(mean("consumption_mwh").alias("avg_consumption_mwh"),
                  as_double(F.min("consumption_mwh")).alias("min_consumption_mwh"),
                  as_double(F.max("consumption_mwh")).alias("max_consumption_mwh"),
                  _count().alias("reading_count")))
@@ -32,8 +32,8 @@ def hourly_node_counts(clean: DataFrame) -> DataFrame:
     return (clean.groupBy("node_id", utc_hour("reading_timestamp").alias("hour"))
             .agg(as_double(F.sum("consumption_mwh")).alias("total_consumption_mwh"),
                  as_double(F.sum("generation_mwh")).alias("total_generation_mwh"),
-                 as_double(F.avg("voltage_kv")).alias("avg_voltage_kv"),
-                 as_double(F.avg("power_factor")).alias("avg_power_factor"),
+                 mean("voltage_kv").alias("avg_voltage_kv"),
+                 mean("power_factor").alias("avg_power_factor"),
                  F.count_if(F.col("outage_flag")).alias("outage_count"),
                  F.count_if(F.col("is_peak_demand")).alias("peak_demand_count"),
                  _count().alias("reading_count")))
@@ -46,9 +46,9 @@ def hourly_node_summary(clean: DataFrame) -> DataFrame:
             .agg(as_double(F.sum("consumption_mwh")).alias("total_consumption_mwh"),
                  as_double(F.sum("generation_mwh")).alias("total_generation_mwh"),
                  as_double(F.sum("net_flow_mwh")).alias("total_net_flow_mwh"),
-                 as_double(F.avg("power_factor")).alias("avg_power_factor"),
-                 as_double(F.avg("voltage_kv")).alias("avg_voltage_kv"),
-                 as_double(F.avg("frequency_hz")).alias("avg_frequency_hz"),
+                 mean("power_factor").alias("avg_power_factor"),
+                 mean("voltage_kv").alias("avg_voltage_kv"),
+                 mean("frequency_hz").alias("avg_frequency_hz"),
                  _count().alias("reading_count"),
                  F.count_if(F.col("outage_flag")).alias("outage_readings")))
 
@@ -71,7 +71,7 @@ def daily_region_generation(clean: DataFrame) -> DataFrame:
 def node_consumption_stats(clean: DataFrame) -> DataFrame:
     """Per node: mean and sample standard deviation of consumption, and the value count."""
     return (clean.groupBy("node_id")
-            .agg(as_double(F.avg("consumption_mwh")).alias("mean_consumption"),
+            .agg(mean("consumption_mwh").alias("mean_consumption"),
                  F.stddev_samp("consumption_mwh").alias("std_consumption"),
                  F.count("consumption_mwh").alias("reading_count")))
 

@@ -178,3 +178,232 @@ def node_health_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return health.node_health_scorecard(
         c, tables.nodes(spark, root), outages.outage_episodes(c),
         anomalies.zscore_anomalies(c), anomalies.demand_spikes(c))
+
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what the jobs above
+# return.  CLEAN_READINGS_CTE is the deduplication every report starts from: the latest
+# arrival per reading id, equal arrivals resolved by the larger payload, as the job does.
+_PAYLOAD_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST" for c in
+    ["node_id", "reading_timestamp", "consumption_mwh", "generation_mwh", "net_flow_mwh",
+     "voltage_kv", "frequency_hz", "power_factor", "temperature_c", "is_peak_demand",
+     "outage_flag", "region", "node_type"])
+CLEAN_READINGS_CTE = f"""clean AS (
+  SELECT reading_id, node_id, timezone('UTC', reading_timestamp) AS reading_timestamp,
+         consumption_mwh, generation_mwh, net_flow_mwh, voltage_kv, frequency_hz,
+         power_factor, temperature_c, is_peak_demand, outage_flag, region, node_type
+  FROM (SELECT *, row_number() OVER (PARTITION BY reading_id
+                                     ORDER BY event_time DESC, {_PAYLOAD_ORDER}) AS rn
+        FROM power_readings)
+  WHERE rn = 1)"""
+# One registry record per node id: the smallest (region, node_type, is_renewable).
+ENRICH_NODES_CTE = """enrich_nodes AS (
+  SELECT node_id, region, node_type, is_renewable FROM (
+    SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY region NULLS LAST,
+                                 node_type NULLS LAST, is_renewable NULLS LAST) AS rn
+    FROM grid_nodes) WHERE rn = 1)"""
+
+
+def _exact_ratio_sql(n: str, d: str, places: int, factor: int = 1) -> str:
+    """Half-up rounding of n * factor / d to ``places``, with integer arithmetic
+    (both operands scaled by 10^6 to integers; inputs have at most 6 places)."""
+    scale = 2 * factor * 10 ** places
+    ni, di = f"CAST(({n}) * 1000000 AS HUGEINT)", f"CAST(({d}) * 1000000 AS HUGEINT)"
+    return (f"(CASE WHEN ({d}) <> 0 THEN sign({ni}) * sign({di}) * "
+            f"((abs({ni}) * {scale} + abs({di})) // (2 * abs({di}))) / {10 ** places} END)")
+
+
+HOURLY_CONSUMPTION_STATS_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT node_id, CAST(year(reading_timestamp) AS INTEGER) AS year,
+       CAST(month(reading_timestamp) AS INTEGER) AS month,
+       CAST(day(reading_timestamp) AS INTEGER) AS day,
+       CAST(hour(reading_timestamp) AS INTEGER) AS hour,
+       CAST(avg(consumption_mwh) AS DOUBLE) AS avg_consumption_mwh,
+       CAST(min(consumption_mwh) AS DOUBLE) AS min_consumption_mwh,
+       CAST(max(consumption_mwh) AS DOUBLE) AS max_consumption_mwh,
+       count(*) AS reading_count
+FROM clean GROUP BY ALL"""
+
+_DAILY_NODE_BODY = """SELECT node_id, CAST(reading_timestamp AS DATE) AS reading_date,
+       CAST(sum(consumption_mwh) AS DOUBLE) AS daily_consumption_mwh, count(*) AS reading_count
+FROM clean WHERE reading_timestamp IS NOT NULL GROUP BY ALL"""
+DAILY_NODE_CONSUMPTION_SQL = f"""WITH {CLEAN_READINGS_CTE}
+{_DAILY_NODE_BODY}"""
+
+DAILY_REGION_GENERATION_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT region, CAST(reading_timestamp AS DATE) AS reading_date,
+       CAST(sum(generation_mwh) AS DOUBLE) AS daily_generation_mwh
+FROM clean WHERE region IS NOT NULL AND reading_timestamp IS NOT NULL GROUP BY ALL"""
+
+NODE_CONSUMPTION_STATS_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT node_id, CAST(avg(consumption_mwh) AS DOUBLE) AS mean_consumption,
+       stddev_samp(CAST(consumption_mwh AS DOUBLE)) AS std_consumption,
+       count(consumption_mwh) AS reading_count
+FROM clean GROUP BY node_id"""
+
+HISTORICAL_ALERT_SCAN_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT reading_id, node_id, reading_timestamp, outage_flag, frequency_hz, voltage_kv,
+       consumption_mwh,
+       CASE WHEN outage_flag THEN 'Outage' ELSE 'Frequency Deviation' END AS alert_type
+FROM clean
+WHERE coalesce(outage_flag, false) OR frequency_hz < 49.8 OR frequency_hz > 50.2"""
+
+ORPHAN_READINGS_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT node_id, count(*) AS skipped_readings FROM clean
+WHERE node_id NOT IN (SELECT node_id FROM grid_nodes) GROUP BY node_id"""
+
+TABLE_ROW_COUNTS_SQL = """SELECT 'grid_nodes' AS table_name, count(*) AS row_count FROM grid_nodes
+UNION ALL SELECT 'power_readings', count(*) FROM power_readings
+UNION ALL SELECT 'alert_history', count(*) FROM alert_history"""
+
+REGION_CAPACITY_TOTALS_SQL = """SELECT region, CAST(sum(capacity_mw) AS DOUBLE) AS total_capacity_mw,
+       count(*) AS node_count
+FROM (SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY region NULLS LAST,
+             node_type NULLS LAST, is_renewable NULLS LAST, capacity_mw NULLS LAST) AS rn
+      FROM grid_nodes)
+WHERE rn = 1 AND region IS NOT NULL GROUP BY region"""
+
+ALERT_RESOLUTION_STATS_SQL = """WITH a AS (SELECT DISTINCT * FROM alert_history)
+SELECT alert_type, lower(trim(severity)) AS severity, count(*) AS alerts,
+       count(*) FILTER (WHERE is_resolved) AS resolved,
+       count(*) FILTER (WHERE is_resolved AND resolution_timestamp < alert_timestamp)
+         AS invalid_resolutions,
+       avg(epoch_us(resolution_timestamp) / 60000000.0 - epoch_us(alert_timestamp) / 60000000.0)
+         FILTER (WHERE is_resolved AND resolution_timestamp >= alert_timestamp)
+         AS mean_minutes_to_resolve
+FROM a GROUP BY ALL"""
+
+DETECTED_VS_LOGGED_ALERTS_SQL = f"""WITH {CLEAN_READINGS_CTE},
+detected AS (
+  SELECT node_id, CAST(reading_timestamp AS DATE) AS alert_date, count(*) AS n FROM clean
+  WHERE (coalesce(outage_flag, false) OR frequency_hz < 49.8 OR frequency_hz > 50.2)
+    AND node_id IS NOT NULL AND reading_timestamp IS NOT NULL GROUP BY ALL),
+logged AS (
+  SELECT node_id, CAST(timezone('UTC', alert_timestamp) AS DATE) AS alert_date, count(*) AS n
+  FROM (SELECT DISTINCT * FROM alert_history)
+  WHERE alert_type IN ('Outage', 'Frequency Deviation') AND node_id IS NOT NULL
+    AND alert_timestamp IS NOT NULL GROUP BY ALL)
+SELECT coalesce(d.node_id, l.node_id) AS node_id, coalesce(d.alert_date, l.alert_date) AS alert_date,
+       coalesce(d.n, 0) AS detected_alerts, coalesce(l.n, 0) AS logged_alerts
+FROM detected d FULL OUTER JOIN logged l ON d.node_id = l.node_id AND d.alert_date = l.alert_date"""
+
+KEY_VIOLATIONS_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT 'grid_nodes' AS table_name, node_id AS key_value, count(*) AS copies FROM grid_nodes
+GROUP BY node_id HAVING count(*) > 1 OR node_id IS NULL
+UNION ALL SELECT 'alert_history', alert_id, count(*) FROM alert_history
+GROUP BY alert_id HAVING count(*) > 1 OR alert_id IS NULL
+UNION ALL SELECT 'clean_readings', reading_id, count(*) FROM clean
+GROUP BY reading_id HAVING count(*) > 1 OR reading_id IS NULL"""
+
+LATEST_DAY_PER_NODE_SQL = f"""WITH {CLEAN_READINGS_CTE},
+daily AS ({_DAILY_NODE_BODY})
+SELECT node_id, reading_date, daily_consumption_mwh FROM (
+  SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY reading_date DESC) AS rn FROM daily)
+WHERE rn = 1"""
+
+ROLLING_7DAY_CONSUMPTION_SQL = f"""WITH {CLEAN_READINGS_CTE},
+daily AS ({_DAILY_NODE_BODY})
+SELECT node_id, reading_date, daily_consumption_mwh,
+       avg(daily_consumption_mwh) OVER w AS rolling_7day_avg_mwh,
+       count(*) OVER w AS days_in_window
+FROM daily
+WINDOW w AS (PARTITION BY node_id ORDER BY reading_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
+
+ANOMALY_COUNT_SQL = f"""WITH {CLEAN_READINGS_CTE},
+s AS (SELECT node_id, avg(consumption_mwh) AS m, stddev_samp(CAST(consumption_mwh AS DOUBLE)) AS sd
+      FROM clean GROUP BY node_id)
+SELECT count(*) AS anomaly_count FROM clean JOIN s USING (node_id)
+WHERE consumption_mwh IS NOT NULL AND sd IS NOT NULL AND sd <> 0
+  AND abs(CAST(consumption_mwh AS DOUBLE) - CAST(m AS DOUBLE)) > 3 * sd"""
+
+DUPLICATE_READINGS_REPORT_SQL = """WITH per_reading AS (
+  SELECT reading_id, min(node_id) AS node_id, count(*) AS n,
+         count(DISTINCT (event_time, node_id, reading_timestamp, consumption_mwh, generation_mwh,
+                         net_flow_mwh, voltage_kv, frequency_hz, power_factor, temperature_c,
+                         is_peak_demand, outage_flag, region, node_type)) AS distinct_rows,
+         count(DISTINCT (node_id, reading_timestamp, consumption_mwh, generation_mwh,
+                         net_flow_mwh, voltage_kv, frequency_hz, power_factor, temperature_c,
+                         is_peak_demand, outage_flag, region, node_type)) AS payloads
+  FROM power_readings GROUP BY reading_id)
+SELECT node_id, sum(n) AS landed_rows, count(*) AS distinct_readings,
+       count(*) FILTER (WHERE n > 1) AS replayed_readings,
+       count(*) FILTER (WHERE payloads > 1) AS corrected_readings,
+       sum(n - distinct_rows) AS repeated_rows
+FROM per_reading GROUP BY node_id"""
+
+DAILY_RENEWABLE_SHARE_SQL = f"""WITH {CLEAN_READINGS_CTE}, {ENRICH_NODES_CTE},
+sums AS (
+  SELECT CAST(c.reading_timestamp AS DATE) AS reading_date, n.region,
+         sum(c.generation_mwh) AS total,
+         coalesce(sum(c.generation_mwh) FILTER (WHERE n.is_renewable), 0) AS renewable
+  FROM clean c JOIN enrich_nodes n USING (node_id) GROUP BY ALL)
+SELECT reading_date, region, CAST(round(total, 2) AS DOUBLE) AS total_generation_mwh,
+       CAST(round(renewable, 2) AS DOUBLE) AS renewable_generation_mwh,
+       CAST({_exact_ratio_sql('renewable', 'total', 2, 100)} AS DOUBLE) AS renewable_pct
+FROM sums"""
+
+REGIONAL_DAILY_SUMMARY_LANDED_SQL = f"""WITH {CLEAN_READINGS_CTE}, {ENRICH_NODES_CTE},
+sums AS (
+  SELECT n.region, n.node_type, CAST(c.reading_timestamp AS DATE) AS date,
+         sum(coalesce(consumption_mwh, 0)) AS c, sum(coalesce(generation_mwh, 0)) AS g,
+         sum(coalesce(net_flow_mwh, 0)) AS nf, sum(power_factor) AS pf, count(power_factor) AS pfn,
+         count(*) FILTER (WHERE outage_flag) AS outage_count,
+         sum(CASE WHEN n.is_renewable THEN coalesce(generation_mwh, 0) ELSE 0 END) AS r,
+         count(*) AS reading_count
+  FROM clean c JOIN enrich_nodes n USING (node_id)
+  WHERE c.reading_timestamp IS NOT NULL GROUP BY ALL)
+SELECT region, node_type, date, CAST(round(c, 4) AS DOUBLE) AS total_consumption_mwh,
+       CAST(round(g, 4) AS DOUBLE) AS total_generation_mwh, CAST(round(nf, 4) AS DOUBLE) AS net_flow_mwh,
+       CAST({_exact_ratio_sql('pf', 'pfn', 6)} AS DOUBLE) AS avg_power_factor, outage_count,
+       CAST(round(r, 4) AS DOUBLE) AS renewable_generation_mwh, reading_count
+FROM sums"""
+
+HOURLY_NODE_SUMMARY_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT node_id, node_type, region, date_trunc('hour', reading_timestamp) AS hour_bucket,
+       CAST(sum(consumption_mwh) AS DOUBLE) AS total_consumption_mwh,
+       CAST(sum(generation_mwh) AS DOUBLE) AS total_generation_mwh,
+       CAST(sum(net_flow_mwh) AS DOUBLE) AS total_net_flow_mwh,
+       CAST(avg(power_factor) AS DOUBLE) AS avg_power_factor,
+       CAST(avg(voltage_kv) AS DOUBLE) AS avg_voltage_kv,
+       CAST(avg(frequency_hz) AS DOUBLE) AS avg_frequency_hz,
+       count(*) AS reading_count, count(*) FILTER (WHERE outage_flag) AS outage_readings
+FROM clean GROUP BY ALL"""
+
+HOURLY_NODE_COUNTS_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT node_id, date_trunc('hour', reading_timestamp) AS hour,
+       CAST(sum(consumption_mwh) AS DOUBLE) AS total_consumption_mwh,
+       CAST(sum(generation_mwh) AS DOUBLE) AS total_generation_mwh,
+       CAST(avg(voltage_kv) AS DOUBLE) AS avg_voltage_kv,
+       CAST(avg(power_factor) AS DOUBLE) AS avg_power_factor,
+       count(*) FILTER (WHERE outage_flag) AS outage_count,
+       count(*) FILTER (WHERE is_peak_demand) AS peak_demand_count, count(*) AS reading_count
+FROM clean GROUP BY ALL"""
+
+OUTAGE_EPISODES_SQL = f"""WITH {CLEAN_READINGS_CTE},
+numbered AS (
+  SELECT node_id, reading_id, reading_timestamp, coalesce(outage_flag, false) AS f,
+         row_number() OVER (PARTITION BY node_id ORDER BY reading_timestamp, reading_id) AS r1,
+         row_number() OVER (PARTITION BY node_id, coalesce(outage_flag, false)
+                            ORDER BY reading_timestamp, reading_id) AS r2
+  FROM clean WHERE reading_timestamp IS NOT NULL)
+SELECT node_id, arg_min(reading_id, r1) AS first_reading_id, min(reading_timestamp) AS episode_start,
+       max(reading_timestamp) AS episode_end, count(*) AS outage_readings,
+       count(*) * 1.0 AS duration_hours
+FROM numbered WHERE f GROUP BY node_id, r1 - r2"""
+
+DEMAND_SPIKES_SQL = f"""WITH {CLEAN_READINGS_CTE},
+s AS (SELECT *, lag(consumption_mwh) OVER (PARTITION BY node_id
+                                           ORDER BY reading_timestamp, reading_id) AS prev
+      FROM clean WHERE reading_timestamp IS NOT NULL)
+SELECT reading_id, node_id, node_type, region, reading_timestamp,
+       CAST(round(consumption_mwh, 3) AS DOUBLE) AS consumption_mwh,
+       CAST(round(prev, 3) AS DOUBLE) AS prev_hour_consumption,
+       CAST(round(consumption_mwh - prev, 3) AS DOUBLE) AS hour_delta_mwh,
+       CAST({_exact_ratio_sql('consumption_mwh - prev', 'prev', 2, 100)} AS DOUBLE) AS pct_change
+FROM s WHERE consumption_mwh IS NOT NULL AND prev IS NOT NULL
+  AND abs(consumption_mwh - prev) > 0.5 * abs(prev)"""
+
+ALERT_HISTORY_LOOKUP_SQL = """SELECT * FROM alert_history
+WHERE node_id = 'NODE0000001' AND alert_type = 'Outage'
+  AND alert_timestamp >= TIMESTAMPTZ '2024-03-01 00:00:00+00'
+  AND alert_timestamp < TIMESTAMPTZ '2024-04-01 00:00:00+00'"""

@@ -28,7 +28,13 @@ READING_LINE_TYPES: list[tuple[str, T.DataType]] = (
 
 
 def _fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_f", split_csv_fields("line"))
+    """Add ``_f``, the array of raw fields of each line.
+
+    The array comes out of a generator (exploding a one-element array), which the
+    optimizer does not inline into later filters and projections; the split then
+    runs once per line instead of once per field reference.
+    """
+    return lines.select("*", F.explode(F.array(split_csv_fields("line"))).alias("_f"))
 
 
 def _field(i: int) -> Column:
@@ -43,15 +49,22 @@ def typed_fields(lines: DataFrame, layout: list[tuple[str, T.DataType]],
     is NULL and every non-NULL field converts: timestamps by ``parse_utc_timestamp``,
     decimals as plain numbers fitting the type (rounded half up to its scale),
     booleans as true/false in any case.  ``reason`` is NULL for valid lines.
+
+    The field texts come out of a generator, so conversions and the checks that
+    build ``reason`` (and any filter on it) read columns instead of repeating the
+    unquoting of every field inside each expression.
     """
     f = _fields(lines)
-    typed, problems = [], [F.when(F.size("_f") != len(layout),
-                                  F.concat(F.lit("expected "), F.lit(str(len(layout))),
-                                           F.lit(" fields, found "), F.size("_f").cast("string")))]
-    for i, (name, dtype) in enumerate(layout):
+    texts = []
+    for i in range(len(layout)):
         raw = F.get(F.col("_f"), i)
         text = unquote(raw)
-        value = F.when(~raw.isin(*null_tokens) & (text != F.lit("")), text)
+        texts.append(F.when(~raw.isin(*null_tokens) & (text != F.lit("")), text).alias(f"_text{i}"))
+    t = f.select("file_name", "line_no",
+                 F.inline(F.array(F.struct(F.size("_f").alias("_n"), *texts))))
+    typed = []
+    for i, (name, dtype) in enumerate(layout):
+        value = F.col(f"_text{i}")
         if isinstance(dtype, T.TimestampType):
             parsed = parse_utc_timestamp(value)
         elif isinstance(dtype, T.DecimalType):
@@ -61,10 +74,16 @@ def typed_fields(lines: DataFrame, layout: list[tuple[str, T.DataType]],
         else:
             parsed = value
         typed.append(parsed.alias(name))
-        problems.append(F.when(value.isNotNull() & parsed.isNull(), F.lit(f"bad {name}")))
+    t = t.select("file_name", "line_no", "_n", *[f"_text{i}" for i in range(len(layout))], *typed)
+    problems = [F.when(F.col("_n") != len(layout),
+                       F.concat(F.lit(f"expected {len(layout)} fields, found "),
+                                F.col("_n").cast("string")))]
+    for i, (name, _) in enumerate(layout):
+        text = F.col(f"_text{i}")
         if name in required:
-            problems.append(F.when(value.isNull(), F.lit(f"missing {name}")))
-    return f.select("file_name", "line_no", *typed,
+            problems.append(F.when(text.isNull(), F.lit(f"missing {name}")))
+        problems.append(F.when(text.isNotNull() & F.col(name).isNull(), F.lit(f"bad {name}")))
+    return t.select("file_name", "line_no", *[name for name, _ in layout],
                     F.coalesce(*problems).alias("reason"))
 
 
@@ -107,7 +126,7 @@ def batch_reading_lines(lines: DataFrame, layout: list[str] | None = None,
     numbers = ["consumption_mwh", "generation_mwh", "net_flow_mwh", "power_factor"]
     prefix = F.substring(_field(pos["timestamp"]), 1, 10)
     day = F.when(prefix.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                 F.try_to_date(prefix, F.lit("yyyy-MM-dd")))
+                 F.try_to_date(prefix, "yyyy-MM-dd"))
     cols = [F.col("file_name"), F.col("line_no"),
             _field(pos["reading_id"]).alias("reading_id"),
             _field(pos["node_id"]).alias("node_id"), day.alias("date")]

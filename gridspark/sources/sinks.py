@@ -14,11 +14,13 @@ def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = N
 
     With ``partition_by``, rows are first hash-partitioned on those columns so each
     task writes whole partitions (one file per partition value instead of one per
-    task and value), then sorted within tasks by ``sort_within``.
+    task and value), then sorted within tasks by ``sort_within``.  The writer count
+    is the session's shuffle partition count, given explicitly so that adaptive
+    execution does not coalesce all partition directories into one writing task.
     """
     out = df
     if partition_by:
-        out = out.repartition(*partition_by)
+        out = out.repartition(writer_tasks(df), *partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -27,6 +29,10 @@ def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.parquet(path)
 
 
+def writer_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def save_table(df: DataFrame, name: str, path: str, partition_by: list[str] | None = None,
                buckets: tuple[int, str] | None = None, sort_by: list[str] | None = None) -> None:
     """Register ``df`` as catalog table ``name`` stored at ``path``, replacing any previous
