@@ -16,8 +16,9 @@ PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?Z?$"
 # Timestamps accepted from event bodies: yyyy-MM-ddTHH:mm:ssZ or yyyy-MM-dd HH:mm:ss.
 EVENT_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}Z| [0-9]{2}:[0-9]{2}:[0-9]{2})$"
-# Comma that separates CSV fields: one followed by an even number of double quotes.
-CSV_SEPARATOR_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A CSV field after its leading comma: a double-quoted text (quotes inside doubled)
+# or a run of characters without comma or quote.  Matched left to right in one pass.
+CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
 
 
 def _col(c) -> Column:
@@ -85,12 +86,13 @@ def utc_hour(c) -> Column:
 def split_csv_fields(line) -> Column:
     """Array of the raw fields of a CSV line; commas inside double quotes do not split.
 
-    Lines without a double quote (nearly all) take a plain split; only quoted lines
-    pay for the quote-aware pattern, whose look-ahead rescans the rest of the line.
+    Lines without a double quote take a plain split; quoted lines are matched field
+    by field after a comma is put in front of the line, so every field, the first
+    and empty ones included, is preceded by the comma its match consumes.
     """
     c = _col(line)
-    return F.when(c.contains('"'), F.split(c, CSV_SEPARATOR_PATTERN, -1)) \
-        .otherwise(F.split(c, ",", -1))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(CSV_FIELD_PATTERN), 1)
+    return F.when(c.contains('"'), quoted).otherwise(F.split(c, ",", -1))
 
 
 def unquote(field) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark import schemas
@@ -12,15 +12,17 @@ def latest_copy_per_reading(landed: DataFrame, key: str = "reading_id",
                             arrival: str = "event_time") -> DataFrame:
     """Keep the last-arriving copy of each reading and drop the arrival column.
 
-    A grouped max over (arrival, payload) picks the copy with the greatest arrival
-    time; equal arrivals fall back to the payload order, so the choice is
-    deterministic.  The aggregate combines map-side, so a reading delivered many
-    times shuffles at most one copy per map task.
+    The copy with the greatest arrival time wins; equal arrivals fall back to the
+    larger payload (column by column, NULL smallest), so the choice is deterministic
+    and recomputing it anywhere in a plan picks the same row.  ``row_number() = 1``
+    is planned as a partial group limit before the shuffle and a final one after
+    it, so a reading delivered many times shuffles at most one copy per map task.
     """
     payload = [c for c in landed.columns if c not in (key, arrival)]
-    best = (landed.groupBy(key)
-            .agg(F.max(F.struct(F.col(arrival), *[F.col(c) for c in payload])).alias("_r")))
-    return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in payload])
+    newest = Window.partitionBy(key).orderBy(
+        F.desc_nulls_last(arrival), *[F.desc_nulls_last(c) for c in payload])
+    return (landed.withColumn("_rank", F.row_number().over(newest))
+            .where(F.col("_rank") == 1).select(key, *payload))
 
 
 def clean_readings(landed: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def landed_csv_round_trip(spark: SparkSession, root: str, output: str | None = N
     return reloaded
 
 
-def readings_table_layout(spark: SparkSession, root: str, buckets: int = 8,
+def readings_table_layout(spark: SparkSession, root: str, buckets: int = 4,
                           table: str = "clean_readings_by_date",
                           output: str | None = None) -> DataFrame:
     """Store clean readings partitioned by reading date and bucketed by node id.
