@@ -48,3 +48,12 @@ def test_job_matches_reference_sql(spark, name, job, sql, folder):
     assert result.columns == columns
     problem = same_rows([tuple(r) for r in result.collect()], expected)
     assert problem is None, problem
+
+
+def test_hourly_refresh_equals_full_build(spark, sf01):
+    from gridspark.plans import refresh
+    refreshed = refresh.hourly_summary_refresh(spark, sf01)
+    columns, expected = duckdb_rows(sf01, warehouse.HOURLY_NODE_SUMMARY_SQL)
+    assert refreshed.columns == columns
+    problem = same_rows([tuple(r) for r in refreshed.collect()], expected)
+    assert problem is None, problem
