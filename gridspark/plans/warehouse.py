@@ -379,17 +379,19 @@ SELECT node_id, date_trunc('hour', reading_timestamp) AS hour,
        count(*) FILTER (WHERE is_peak_demand) AS peak_demand_count, count(*) AS reading_count
 FROM clean GROUP BY ALL"""
 
-OUTAGE_EPISODES_SQL = f"""WITH {CLEAN_READINGS_CTE},
-numbered AS (
+_NUMBERED_SERIES_CTE = """numbered AS (
   SELECT node_id, reading_id, reading_timestamp, coalesce(outage_flag, false) AS f,
          row_number() OVER (PARTITION BY node_id ORDER BY reading_timestamp, reading_id) AS r1,
          row_number() OVER (PARTITION BY node_id, coalesce(outage_flag, false)
                             ORDER BY reading_timestamp, reading_id) AS r2
-  FROM clean WHERE reading_timestamp IS NOT NULL)
-SELECT node_id, arg_min(reading_id, r1) AS first_reading_id, min(reading_timestamp) AS episode_start,
-       max(reading_timestamp) AS episode_end, count(*) AS outage_readings,
-       count(*) * 1.0 AS duration_hours
+  FROM clean WHERE reading_timestamp IS NOT NULL)"""
+_EPISODES_BODY = """SELECT node_id, arg_min(reading_id, r1) AS first_reading_id,
+       min(reading_timestamp) AS episode_start, max(reading_timestamp) AS episode_end,
+       count(*) AS outage_readings, count(*) * 1.0 AS duration_hours
 FROM numbered WHERE f GROUP BY node_id, r1 - r2"""
+OUTAGE_EPISODES_SQL = f"""WITH {CLEAN_READINGS_CTE},
+{_NUMBERED_SERIES_CTE}
+{_EPISODES_BODY}"""
 
 DEMAND_SPIKES_SQL = f"""WITH {CLEAN_READINGS_CTE},
 s AS (SELECT *, lag(consumption_mwh) OVER (PARTITION BY node_id
@@ -407,3 +409,28 @@ ALERT_HISTORY_LOOKUP_SQL = """SELECT * FROM alert_history
 WHERE node_id = 'NODE0000001' AND alert_type = 'Outage'
   AND alert_timestamp >= TIMESTAMPTZ '2024-03-01 00:00:00+00'
   AND alert_timestamp < TIMESTAMPTZ '2024-04-01 00:00:00+00'"""
+
+LATEST_LANDED_EVENTS_SQL = """SELECT * FROM power_readings
+ORDER BY event_time DESC, reading_id LIMIT 20"""
+
+GENERATION_MOVING_AVG_SQL = f"""WITH {CLEAN_READINGS_CTE},
+daily AS (
+  SELECT region, CAST(reading_timestamp AS DATE) AS reading_date, sum(generation_mwh) AS g
+  FROM clean WHERE region IS NOT NULL AND reading_timestamp IS NOT NULL GROUP BY ALL)
+SELECT region, reading_date, CAST(round(g, 2) AS DOUBLE) AS daily_generation_mwh,
+       round(avg(CAST(g AS DOUBLE)) OVER w, 2) AS moving_avg_30day_mwh,
+       count(*) OVER w AS days_in_window
+FROM daily
+WINDOW w AS (PARTITION BY region ORDER BY reading_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""
+
+TOP_OUTAGE_NODES_SQL = f"""WITH {CLEAN_READINGS_CTE}, {_NUMBERED_SERIES_CTE},
+episodes AS ({_EPISODES_BODY}),
+named AS (
+  SELECT node_id, node_name, node_type, region FROM (
+    SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY region NULLS LAST,
+                                 node_type NULLS LAST, node_name NULLS LAST) AS rn
+    FROM grid_nodes) WHERE rn = 1)
+SELECT node_id, node_name, node_type, region, sum(duration_hours) AS total_outage_hours,
+       count(*) AS total_outage_events
+FROM episodes JOIN named USING (node_id)
+GROUP BY ALL ORDER BY total_outage_hours DESC, total_outage_events DESC, node_id LIMIT 5"""

@@ -34,6 +34,9 @@ CASES = [
     ("outage_episodes", warehouse.outage_episodes, warehouse.OUTAGE_EPISODES_SQL),
     ("demand_spikes", warehouse.demand_spikes, warehouse.DEMAND_SPIKES_SQL),
     ("alert_history_lookup", loads.alert_history_lookup, warehouse.ALERT_HISTORY_LOOKUP_SQL),
+    ("latest_landed_events", warehouse.latest_landed_events, warehouse.LATEST_LANDED_EVENTS_SQL),
+    ("generation_moving_avg", warehouse.generation_moving_avg, warehouse.GENERATION_MOVING_AVG_SQL),
+    ("top_outage_nodes", warehouse.top_outage_nodes, warehouse.TOP_OUTAGE_NODES_SQL),
 ]
 
 
