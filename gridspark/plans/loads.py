@@ -71,27 +71,31 @@ def load_readings_strict(spark: SparkSession, lines: DataFrame, target: str,
     return spark.read.parquet(target).select(*READING_LOAD_COLUMNS)
 
 
+def read_landed_csv_strict(spark: SparkSession, path: str) -> DataFrame:
+    """Read exported landed CSV files with the fixed landed schema.
+
+    FAILFAST makes the first malformed row abort the read; every column is read and
+    written, so every row is parsed.  An unquoted empty field is NULL.
+    """
+    return (spark.read.schema(schemas.LANDED_SCHEMA).option("header", True)
+            .option("mode", "FAILFAST").option("quote", '"').option("escape", '"')
+            .option("nullValue", "").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .csv(path))
+
+
 def landed_csv_round_trip(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Export landed readings as quoted CSV with a header, reload them strictly with the
     fixed landed schema and check that the row counts agree."""
     output = output or new_job_folder(spark, "landed_csv")
     landed = tables.readings(spark, root)
     sinks.export_csv(sinks.landed_csv_text(landed), f"{output}/export")
-    text = (spark.read.text(f"{output}/export")
-            .select(F.input_file_name().alias("file_name"), F.lit(None).cast("long").alias("line_no"),
-                    F.col("value").alias("line"))
-            .where(F.col("line") != F.lit(",".join(schemas.LANDED_COLUMNS))))
-    layout = [(f.name, f.dataType) for f in schemas.LANDED_SCHEMA.fields]
-    parsed = csv_lines.typed_fields(text, layout, null_tokens=("",))
-    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "reason").limit(5).collect()
-    if bad:
-        raise InvalidLinesError(f"reload aborted: {[tuple(r) for r in bad]}")
-    csv_lines.valid_rows(parsed).drop("file_name", "line_no").write.mode("overwrite") \
+    read_landed_csv_strict(spark, f"{output}/export").write.mode("overwrite") \
         .parquet(f"{output}/reloaded")
     reloaded = spark.read.schema(schemas.LANDED_SCHEMA).parquet(f"{output}/reloaded")
     source_rows, reloaded_rows = landed.count(), reloaded.count()
     if source_rows != reloaded_rows:
         raise InvalidLinesError(f"reloaded {reloaded_rows} rows, exported {source_rows}")
+    log.info("round trip: %d rows exported and reloaded", reloaded_rows)
     return reloaded
 
 
@@ -101,15 +105,18 @@ def readings_table_layout(spark: SparkSession, root: str, buckets: int = 4,
     """Store clean readings partitioned by reading date and bucketed by node id.
 
     Size ``buckets`` so that one date of one bucket is a few hundred MB.  Rows are
-    hash-partitioned into ``buckets`` tasks on node_id first (the same hash
-    Spark buckets by), so each date directory holds one sorted file per bucket.
+    hash-partitioned on (date, bucket id) first, so each date directory holds one
+    sorted file per bucket and the writes spread over all writer tasks.
     Joins and aggregations on node_id over the table then need no shuffle, and date
     filters prune directories.
     """
     output = output or new_job_folder(spark, "readings_layout")
     cleaned = dedup.clean_readings(tables.readings(spark, root)) \
         .withColumn("reading_date", utc_date("reading_timestamp"))
-    laid_out = cleaned.repartition(buckets, "node_id")
+    # the bucket id Spark assigns (Murmur3 hash of node_id modulo buckets); writer
+    # tasks each take whole (date, bucket) pairs, so each pair is one file
+    bucket = F.pmod(F.hash("node_id"), F.lit(buckets))
+    laid_out = cleaned.repartition(sinks.writer_tasks(cleaned), "reading_date", bucket)
     sinks.save_table(laid_out, table, output, partition_by=["reading_date"],
                      buckets=(buckets, "node_id"), sort_by=["node_id", "reading_timestamp"])
     return spark.table(table).select(*schemas.CLEAN_COLUMNS, "reading_date")

@@ -210,3 +210,19 @@ def test_hopping_windows_hold_each_event_three_times(spark):
                                "event_time timestamp, node_id string, consumption_mwh decimal(18,6)")
     ends = sorted(r.window_end for r in alerts.rolling_consumption_windows(ev).collect())
     assert ends == [T0 + dt.timedelta(minutes=m) for m in (10, 15, 20)]
+
+
+def test_landed_csv_reload_fails_on_a_bad_row(spark, tmp_path):
+    # a made-up export whose second data row has a non-numeric consumption
+    header = ",".join(schemas.LANDED_COLUMNS)
+    good = ('2024-01-01T00:00:05.000000Z,"R1","N1",2024-01-01T00:00:00.000000Z,1.5000,0.0000,'
+            '1.5000,100.000,50.000,0.950,10.00,true,false,"West","Substation"')
+    bad = good.replace("1.5000,0.0000", "abc,0.0000").replace('"R1"', '"R2"')
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "part-0.csv").write_text("\n".join([header, good, bad]) + "\n")
+    df = loads.read_landed_csv_strict(spark, str(tmp_path / "export"))
+    with pytest.raises(Exception, match="(?i)malformed|FAILFAST"):
+        df.collect()
+    ok = loads.read_landed_csv_strict(spark, str(tmp_path / "export")).limit(1).collect()[0]
+    assert ok.reading_id == "R1" and ok.consumption_mwh == Decimal("1.5000")
+    assert ok.event_time == dt.datetime(2024, 1, 1, 0, 0, 5)
