@@ -60,12 +60,14 @@ def overvoltage_windows(events: DataFrame, nodes: DataFrame, voltages: DataFrame
     joined = typed.join(bounded_broadcast(voltages), "node_type", "inner")
     agg = (joined.groupBy(F.window(time_col, window).alias("w"), "node_id", "node_type",
                           "nominal_voltage_kv")
-           .agg(F.avg("voltage_kv").alias("_avg")))
+           .agg(F.sum("voltage_kv").alias("_sum"), F.count("voltage_kv").alias("_n")))
     threshold = F.col("nominal_voltage_kv").cast("decimal(20,6)") * _dec(factor)
-    return (agg.where(F.col("_avg").cast("decimal(30,10)") > threshold)
+    # mean > threshold, compared without dividing: sum > threshold x count
+    above = F.col("_sum") > threshold * F.col("_n")
+    return (agg.where(above & (F.col("_n") > 0))
             .select(F.col("w.end").alias("window_end"), "node_id", "node_type",
-                    as_double("_avg").alias("avg_voltage_kv"), "nominal_voltage_kv",
-                    as_double(threshold).alias("overvoltage_threshold_kv")))
+                    F.try_divide(F.col("_sum").cast("double"), F.col("_n")).alias("avg_voltage_kv"),
+                    "nominal_voltage_kv", as_double(threshold).alias("overvoltage_threshold_kv")))
 
 
 def peak_demand_windows(events: DataFrame, nodes: DataFrame, capacity: DataFrame,

@@ -434,3 +434,126 @@ SELECT node_id, node_name, node_type, region, sum(duration_hours) AS total_outag
        count(*) AS total_outage_events
 FROM episodes JOIN named USING (node_id)
 GROUP BY ALL ORDER BY total_outage_hours DESC, total_outage_events DESC, node_id LIMIT 5"""
+
+_NODE_STATS_CTE = """stats AS (
+  SELECT node_id, avg(consumption_mwh) AS m, stddev_samp(CAST(consumption_mwh AS DOUBLE)) AS sd
+  FROM clean GROUP BY node_id)"""
+
+
+def _beyond_sigma_sql(sigma: float) -> str:
+    return f"""beyond AS (
+  SELECT c.*, m, sd, (CAST(consumption_mwh AS DOUBLE) - CAST(m AS DOUBLE)) / sd AS z
+  FROM clean c JOIN stats USING (node_id)
+  WHERE consumption_mwh IS NOT NULL AND sd IS NOT NULL AND sd <> 0
+    AND abs(CAST(consumption_mwh AS DOUBLE) - CAST(m AS DOUBLE)) > {sigma} * sd)"""
+
+
+ZSCORE_ANOMALIES_SQL = f"""WITH {CLEAN_READINGS_CTE}, {_NODE_STATS_CTE}, {_beyond_sigma_sql(3)}
+SELECT reading_id, node_id, node_type, region, reading_timestamp,
+       CAST(round(consumption_mwh, 3) AS DOUBLE) AS consumption_mwh,
+       round(CAST(m AS DOUBLE), 3) AS mean_consumption, round(sd, 3) AS std_consumption,
+       round(z, 2) AS z_score
+FROM beyond"""
+
+ZSCORE_ANOMALIES_ABS_SQL = f"""WITH {CLEAN_READINGS_CTE}, {_NODE_STATS_CTE}, {_beyond_sigma_sql(3)}
+SELECT reading_id, node_id, reading_timestamp, consumption_mwh,
+       round(CAST(m AS DOUBLE), 4) AS node_mean, round(sd, 4) AS node_std,
+       round(abs(z), 2) AS z_score
+FROM beyond"""
+
+ANOMALY_SEVERITY_SQL = f"""WITH {CLEAN_READINGS_CTE}, {_NODE_STATS_CTE}, {_beyond_sigma_sql(1.5)}
+SELECT reading_id, node_id, node_type, region, reading_timestamp,
+       CAST(round(consumption_mwh, 3) AS DOUBLE) AS consumption_mwh,
+       round(CAST(m AS DOUBLE), 3) AS mean_consumption, round(sd, 3) AS std_consumption,
+       round(z, 2) AS z_score,
+       CASE WHEN abs(z) > 3 THEN 'CRITICAL — 3 sigma' WHEN abs(z) > 2 THEN 'HIGH — 2 sigma'
+            ELSE 'MODERATE — 1.5 sigma' END AS anomaly_severity
+FROM beyond"""
+
+TOP_SPIKES_SQL = f"""WITH {CLEAN_READINGS_CTE},
+s AS (SELECT *, lag(consumption_mwh) OVER (PARTITION BY node_id
+                                           ORDER BY reading_timestamp, reading_id) AS prev
+      FROM clean WHERE reading_timestamp IS NOT NULL)
+SELECT reading_id, node_id, reading_timestamp, consumption_mwh AS current_consumption,
+       prev AS prev_consumption,
+       CAST({_exact_ratio_sql('abs(consumption_mwh - prev)', 'prev', 1, 100)} AS DOUBLE) AS pct_change,
+       CASE WHEN consumption_mwh > 1.5 * prev THEN 'SPIKE UP'
+            WHEN consumption_mwh < 0.5 * prev THEN 'SPIKE DOWN' END AS spike_type
+FROM s WHERE consumption_mwh IS NOT NULL AND prev IS NOT NULL
+  AND abs(consumption_mwh - prev) > 0.5 * prev
+ORDER BY pct_change DESC NULLS LAST, node_id, reading_timestamp, reading_id LIMIT 20"""
+
+_UTILISATION_CTE = f"""per_node AS (
+  SELECT node_id, sum(consumption_mwh) AS s, count(consumption_mwh) AS n FROM clean GROUP BY node_id),
+util AS (
+  SELECT r.node_id, r.node_name, r.node_type, r.region, r.capacity_mw,
+         s, n, CASE WHEN n > 0 AND capacity_mw <> 0 THEN s * 100 / (n * capacity_mw) END AS u_approx,
+         {_exact_ratio_sql('s', 'n * capacity_mw', 2, 100)} AS pct
+  FROM per_node JOIN (SELECT DISTINCT node_id, node_name, node_type, region, capacity_mw
+                      FROM grid_nodes) r USING (node_id))"""
+
+
+def _below_sql(limit: int) -> str:
+    """Unrounded utilisation strictly below ``limit``, compared exactly."""
+    return f"(n > 0 AND capacity_mw > 0 AND s * 100 < {limit} * n * capacity_mw)"
+
+
+UTILISATION_BANDS_SQL = f"""WITH {CLEAN_READINGS_CTE}, {_UTILISATION_CTE}
+SELECT node_id, node_name, node_type, region, capacity_mw,
+       CAST({_exact_ratio_sql('s', 'n', 4)} AS DOUBLE) AS avg_consumption_mwh,
+       CAST(pct AS DOUBLE) AS utilisation_pct,
+       CASE WHEN {_below_sql(20)} THEN 'DECOMMISSION CANDIDATE'
+            WHEN {_below_sql(50)} THEN 'LOW UTILISATION'
+            WHEN {_below_sql(80)} THEN 'NORMAL' ELSE 'HIGH UTILISATION' END AS utilisation_status
+FROM util"""
+
+DECOMMISSION_CANDIDATES_SQL = f"""SELECT * FROM ({UTILISATION_BANDS_SQL}) WHERE utilisation_pct < 20"""
+
+UNDERUTILISED_NODES_SQL = f"""WITH {CLEAN_READINGS_CTE}, {_UTILISATION_CTE}
+SELECT node_id, node_name, node_type, region, capacity_mw,
+       CAST({_exact_ratio_sql('s', 'n', 3)} AS DOUBLE) AS avg_consumption_mwh,
+       CAST(pct AS DOUBLE) AS utilisation_pct
+FROM util WHERE {_below_sql(20)} ORDER BY u_approx"""
+
+CONSUMPTION_SURGES_SQL = f"""WITH {CLEAN_READINGS_CTE},
+daily AS ({_DAILY_NODE_BODY}),
+roll AS (SELECT *, avg(daily_consumption_mwh) OVER w AS r, count(*) OVER w AS k FROM daily
+         WINDOW w AS (PARTITION BY node_id ORDER BY reading_date
+                      ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY node_id
+                                                      ORDER BY reading_date DESC) AS rn FROM roll)
+           WHERE rn = 1),
+named AS (SELECT node_id, node_name, node_type, region FROM (
+            SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY region NULLS LAST,
+                                         node_type NULLS LAST, node_name NULLS LAST) AS rn
+            FROM grid_nodes) WHERE rn = 1)
+SELECT node_id, node_name, node_type, region, reading_date,
+       round(daily_consumption_mwh, 2) AS daily_consumption_mwh, round(r, 2) AS rolling_7day_avg_mwh,
+       k AS days_in_window,
+       round(CASE WHEN r <> 0 THEN (daily_consumption_mwh - r) * 100.0 / r END, 2) AS pct_above_avg
+FROM latest JOIN named USING (node_id) WHERE daily_consumption_mwh > 1.2 * r"""
+
+GENERATION_MOVING_AVG_JOINED_SQL = f"""WITH {CLEAN_READINGS_CTE}, {ENRICH_NODES_CTE},
+daily AS (SELECT n.region, date_trunc('day', c.reading_timestamp) AS day,
+                 round(sum(c.generation_mwh), 2) AS g
+          FROM clean c JOIN enrich_nodes n USING (node_id)
+          WHERE c.reading_timestamp IS NOT NULL GROUP BY ALL)
+SELECT region, day, CAST(g AS DOUBLE) AS daily_generation_mwh,
+       CAST({_exact_ratio_sql('sum(g) OVER w', 'count(g) OVER w', 2)} AS DOUBLE) AS moving_avg_30d
+FROM daily
+WINDOW w AS (PARTITION BY region ORDER BY day ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""
+
+HISTORICAL_OVERVOLTAGE_SCAN_SQL = f"""WITH {CLEAN_READINGS_CTE},
+typed AS (SELECT node_id, node_type FROM (
+            SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY region NULLS LAST,
+                                         node_type NULLS LAST) AS rn FROM grid_nodes) WHERE rn = 1),
+j AS (SELECT c.node_id, t.node_type, v.nominal_voltage_kv, c.voltage_kv,
+             time_bucket(INTERVAL 1 minute, c.reading_timestamp) AS ws
+      FROM clean c JOIN typed t USING (node_id) JOIN nominal_voltages v ON v.node_type = t.node_type
+      WHERE c.reading_timestamp IS NOT NULL)
+SELECT ws + INTERVAL 1 minute AS window_end, node_id, node_type,
+       CAST(sum(voltage_kv) AS DOUBLE) / count(voltage_kv) AS avg_voltage_kv, nominal_voltage_kv,
+       CAST(CAST(nominal_voltage_kv AS DECIMAL(20,6)) * 1.15 AS DOUBLE) AS overvoltage_threshold_kv
+FROM j GROUP BY ALL
+HAVING count(voltage_kv) > 0
+   AND sum(voltage_kv) > CAST(nominal_voltage_kv AS DECIMAL(20,6)) * 1.15 * count(voltage_kv)"""

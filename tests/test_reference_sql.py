@@ -37,6 +37,19 @@ CASES = [
     ("latest_landed_events", warehouse.latest_landed_events, warehouse.LATEST_LANDED_EVENTS_SQL),
     ("generation_moving_avg", warehouse.generation_moving_avg, warehouse.GENERATION_MOVING_AVG_SQL),
     ("top_outage_nodes", warehouse.top_outage_nodes, warehouse.TOP_OUTAGE_NODES_SQL),
+    ("zscore_anomalies", warehouse.zscore_anomalies, warehouse.ZSCORE_ANOMALIES_SQL),
+    ("zscore_anomalies_abs", warehouse.zscore_anomalies_abs, warehouse.ZSCORE_ANOMALIES_ABS_SQL),
+    ("anomaly_severity", warehouse.anomaly_severity, warehouse.ANOMALY_SEVERITY_SQL),
+    ("top_spikes", warehouse.top_spikes, warehouse.TOP_SPIKES_SQL),
+    ("utilisation_bands", warehouse.utilisation_bands, warehouse.UTILISATION_BANDS_SQL),
+    ("decommission_candidates", warehouse.decommission_candidates,
+     warehouse.DECOMMISSION_CANDIDATES_SQL),
+    ("underutilised_nodes", warehouse.underutilised_nodes, warehouse.UNDERUTILISED_NODES_SQL),
+    ("consumption_surges", warehouse.consumption_surges, warehouse.CONSUMPTION_SURGES_SQL),
+    ("generation_moving_avg_joined", warehouse.generation_moving_avg_joined,
+     warehouse.GENERATION_MOVING_AVG_JOINED_SQL),
+    ("historical_overvoltage_scan", warehouse.historical_overvoltage_scan,
+     warehouse.HISTORICAL_OVERVOLTAGE_SCAN_SQL),
 ]
 
 
