@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.functions import as_double, half_up, mean, utc_date
+from gridspark.functions import as_double, exact_ratio, mean, utc_date
 from gridspark.operators.dimensions import bounded_broadcast, with_node_attributes
 
 # Normal frequency band in Hz; values strictly outside it raise an alert.
@@ -110,7 +110,7 @@ def renewable_mix_windows(events: DataFrame, nodes: DataFrame, time_col: str = "
            .agg(F.sum(gen).alias("_total"),
                 F.sum(F.when(F.col("is_renewable"), gen)).alias("_ren")))
     ren = F.coalesce(F.col("_ren"), F.lit(0).cast(agg.schema["_total"].dataType))
-    share = F.when(F.col("_total") > 0, half_up(ren * F.lit(100) / F.col("_total"), 2)) \
+    share = F.when(F.col("_total") > 0, exact_ratio(ren, F.col("_total"), 2, factor=100)) \
         .otherwise(F.lit(0))
     return agg.select(F.col("w.end").alias("window_end"), "region",
                       as_double("_total").alias("total_generation_mwh"),

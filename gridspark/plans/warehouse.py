@@ -204,7 +204,7 @@ ENRICH_NODES_CTE = """enrich_nodes AS (
     FROM grid_nodes) WHERE rn = 1)"""
 
 
-def _exact_ratio_sql(n: str, d: str, places: int, factor: int = 1) -> str:
+def exact_ratio_sql(n: str, d: str, places: int, factor: int = 1) -> str:
     """Half-up rounding of n * factor / d to ``places``, with integer arithmetic
     (both operands scaled by 10^6 to integers; inputs have at most 6 places)."""
     scale = 2 * factor * 10 ** places
@@ -339,7 +339,7 @@ sums AS (
   FROM clean c JOIN enrich_nodes n USING (node_id) GROUP BY ALL)
 SELECT reading_date, region, CAST(round(total, 2) AS DOUBLE) AS total_generation_mwh,
        CAST(round(renewable, 2) AS DOUBLE) AS renewable_generation_mwh,
-       CAST({_exact_ratio_sql('renewable', 'total', 2, 100)} AS DOUBLE) AS renewable_pct
+       CAST({exact_ratio_sql('renewable', 'total', 2, 100)} AS DOUBLE) AS renewable_pct
 FROM sums"""
 
 REGIONAL_DAILY_SUMMARY_LANDED_SQL = f"""WITH {CLEAN_READINGS_CTE}, {ENRICH_NODES_CTE},
@@ -354,7 +354,7 @@ sums AS (
   WHERE c.reading_timestamp IS NOT NULL GROUP BY ALL)
 SELECT region, node_type, date, CAST(round(c, 4) AS DOUBLE) AS total_consumption_mwh,
        CAST(round(g, 4) AS DOUBLE) AS total_generation_mwh, CAST(round(nf, 4) AS DOUBLE) AS net_flow_mwh,
-       CAST({_exact_ratio_sql('pf', 'pfn', 6)} AS DOUBLE) AS avg_power_factor, outage_count,
+       CAST({exact_ratio_sql('pf', 'pfn', 6)} AS DOUBLE) AS avg_power_factor, outage_count,
        CAST(round(r, 4) AS DOUBLE) AS renewable_generation_mwh, reading_count
 FROM sums"""
 
@@ -401,7 +401,7 @@ SELECT reading_id, node_id, node_type, region, reading_timestamp,
        CAST(round(consumption_mwh, 3) AS DOUBLE) AS consumption_mwh,
        CAST(round(prev, 3) AS DOUBLE) AS prev_hour_consumption,
        CAST(round(consumption_mwh - prev, 3) AS DOUBLE) AS hour_delta_mwh,
-       CAST({_exact_ratio_sql('consumption_mwh - prev', 'prev', 2, 100)} AS DOUBLE) AS pct_change
+       CAST({exact_ratio_sql('consumption_mwh - prev', 'prev', 2, 100)} AS DOUBLE) AS pct_change
 FROM s WHERE consumption_mwh IS NOT NULL AND prev IS NOT NULL
   AND abs(consumption_mwh - prev) > 0.5 * abs(prev)"""
 
@@ -476,7 +476,7 @@ s AS (SELECT *, lag(consumption_mwh) OVER (PARTITION BY node_id
       FROM clean WHERE reading_timestamp IS NOT NULL)
 SELECT reading_id, node_id, reading_timestamp, consumption_mwh AS current_consumption,
        prev AS prev_consumption,
-       CAST({_exact_ratio_sql('abs(consumption_mwh - prev)', 'prev', 1, 100)} AS DOUBLE) AS pct_change,
+       CAST({exact_ratio_sql('abs(consumption_mwh - prev)', 'prev', 1, 100)} AS DOUBLE) AS pct_change,
        CASE WHEN consumption_mwh > 1.5 * prev THEN 'SPIKE UP'
             WHEN consumption_mwh < 0.5 * prev THEN 'SPIKE DOWN' END AS spike_type
 FROM s WHERE consumption_mwh IS NOT NULL AND prev IS NOT NULL
@@ -488,7 +488,7 @@ _UTILISATION_CTE = f"""per_node AS (
 util AS (
   SELECT r.node_id, r.node_name, r.node_type, r.region, r.capacity_mw,
          s, n, CASE WHEN n > 0 AND capacity_mw <> 0 THEN s * 100 / (n * capacity_mw) END AS u_approx,
-         {_exact_ratio_sql('s', 'n * capacity_mw', 2, 100)} AS pct
+         {exact_ratio_sql('s', 'n * capacity_mw', 2, 100)} AS pct
   FROM per_node JOIN (SELECT DISTINCT node_id, node_name, node_type, region, capacity_mw
                       FROM grid_nodes) r USING (node_id))"""
 
@@ -500,7 +500,7 @@ def _below_sql(limit: int) -> str:
 
 UTILISATION_BANDS_SQL = f"""WITH {CLEAN_READINGS_CTE}, {_UTILISATION_CTE}
 SELECT node_id, node_name, node_type, region, capacity_mw,
-       CAST({_exact_ratio_sql('s', 'n', 4)} AS DOUBLE) AS avg_consumption_mwh,
+       CAST({exact_ratio_sql('s', 'n', 4)} AS DOUBLE) AS avg_consumption_mwh,
        CAST(pct AS DOUBLE) AS utilisation_pct,
        CASE WHEN {_below_sql(20)} THEN 'DECOMMISSION CANDIDATE'
             WHEN {_below_sql(50)} THEN 'LOW UTILISATION'
@@ -511,7 +511,7 @@ DECOMMISSION_CANDIDATES_SQL = f"""SELECT * FROM ({UTILISATION_BANDS_SQL}) WHERE
 
 UNDERUTILISED_NODES_SQL = f"""WITH {CLEAN_READINGS_CTE}, {_UTILISATION_CTE}
 SELECT node_id, node_name, node_type, region, capacity_mw,
-       CAST({_exact_ratio_sql('s', 'n', 3)} AS DOUBLE) AS avg_consumption_mwh,
+       CAST({exact_ratio_sql('s', 'n', 3)} AS DOUBLE) AS avg_consumption_mwh,
        CAST(pct AS DOUBLE) AS utilisation_pct
 FROM util WHERE {_below_sql(20)} ORDER BY u_approx"""
 
@@ -539,7 +539,7 @@ daily AS (SELECT n.region, date_trunc('day', c.reading_timestamp) AS day,
           FROM clean c JOIN enrich_nodes n USING (node_id)
           WHERE c.reading_timestamp IS NOT NULL GROUP BY ALL)
 SELECT region, day, CAST(g AS DOUBLE) AS daily_generation_mwh,
-       CAST({_exact_ratio_sql('sum(g) OVER w', 'count(g) OVER w', 2)} AS DOUBLE) AS moving_avg_30d
+       CAST({exact_ratio_sql('sum(g) OVER w', 'count(g) OVER w', 2)} AS DOUBLE) AS moving_avg_30d
 FROM daily
 WINDOW w AS (PARTITION BY region ORDER BY day ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""
 

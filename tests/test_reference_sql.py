@@ -73,3 +73,27 @@ def test_hourly_refresh_equals_full_build(spark, sf01):
     assert refreshed.columns == columns
     problem = same_rows([tuple(r) for r in refreshed.collect()], expected)
     assert problem is None, problem
+
+
+LIVE_CASES = [
+    ("event_decode", "EVENT_DECODE_SQL"),
+    ("frequency_outage_alerts", "FREQUENCY_OUTAGE_ALERTS_SQL"),
+    ("late_event_audit", "LATE_EVENT_AUDIT_SQL"),
+    ("stream_replay_dedup", "STREAM_REPLAY_DEDUP_SQL"),
+    ("land_grid_events", "LAND_GRID_EVENTS_SQL"),
+    ("events_to_clean_readings", "EVENTS_TO_CLEAN_READINGS_SQL"),
+]
+
+
+@pytest.mark.parametrize("name,sql_name", LIVE_CASES, ids=[c[0] for c in LIVE_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_event_job_matches_reference_sql(spark, name, sql_name, folder):
+    import os
+    from gridspark.plans import live
+    from tests.conftest import data_dir
+    root = os.path.join(data_dir(), folder)
+    result = getattr(live, name)(spark, root)
+    columns, expected = duckdb_rows(root, getattr(live, sql_name))
+    assert result.columns == columns
+    problem = same_rows([tuple(r) for r in result.collect()], expected)
+    assert problem is None, problem
