@@ -166,3 +166,52 @@ def alert_history_lookup(spark: SparkSession, root: str, node_id: str = "NODE000
     return alerts.alert_history_lookup(stored, node_id, alert_type, start, end) \
         .select(*schemas.ALERT_COLUMNS)
 
+
+
+# Reference SQL (DuckDB, over the stored tables as views) for the loads above.
+def _typed_field(name: str, pos: int, kind: str) -> str:
+    text = f"(CASE WHEN raw[{pos}] NOT IN ('', 'NULL', 'null') AND t[{pos}] <> '' THEN t[{pos}] END)"
+    plain = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
+    if kind == "timestamp":
+        pattern = ("'[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{6})?Z?'")
+        core = f"replace(replace({text}, 'T', ' '), 'Z', '')"
+        parsed = (f"CASE WHEN regexp_full_match({text}, {pattern}) THEN coalesce("
+                  f"try_strptime({core}, '%Y-%m-%d %H:%M:%S'), try_strptime({core}, '%Y-%m-%d %H:%M:%S.%f')) END")
+    elif kind.startswith("decimal"):
+        parsed = f"CASE WHEN regexp_full_match({text}, {plain}) THEN TRY_CAST({text} AS {kind.upper()}) END"
+    elif kind == "boolean":
+        parsed = (f"CASE lower(trim({text}, ' ')) WHEN 'true' THEN true WHEN 'false' THEN false END")
+    else:
+        parsed = text
+    return f"{text} AS _text_{name}, {parsed} AS {name}"
+
+
+_LOAD_LAYOUT = [("reading_id", "string"), ("node_id", "string"), ("reading_timestamp", "timestamp")] + \
+    [(m, t.simpleString()) for m, t in schemas.MEASURE_TYPES.items()] + \
+    [(f, "boolean") for f in schemas.FLAGS]
+
+
+def _lenient_sql() -> str:
+    from gridspark.plans.batch_summary import CSV_FIELDS_CTE
+    typed = ", ".join(_typed_field(n, i + 1, k) for i, (n, k) in enumerate(_LOAD_LAYOUT))
+    valid = " AND ".join(f"(_text_{n} IS NULL OR {n} IS NOT NULL)" for n, _ in _LOAD_LAYOUT)
+    return f"""WITH {CSV_FIELDS_CTE},
+typed AS (SELECT file_name, line_no, n, {typed} FROM fields WHERE line_no <> 1)
+SELECT file_name, line_no, {', '.join(n for n, _ in _LOAD_LAYOUT)}
+FROM typed WHERE n = 12 AND reading_id IS NOT NULL AND {valid}"""
+
+
+READINGS_CSV_LOAD_LENIENT_SQL = _lenient_sql()
+
+_PAYLOAD_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in schemas.CLEAN_COLUMNS[1:])
+CLEAN_READINGS_SQL = f"""SELECT reading_id, node_id, timezone('UTC', reading_timestamp) AS reading_timestamp,
+       {', '.join(schemas.CLEAN_COLUMNS[3:])}
+FROM (SELECT *, row_number() OVER (PARTITION BY reading_id
+                                   ORDER BY event_time DESC, {_PAYLOAD_ORDER}) AS rn
+      FROM power_readings)
+WHERE rn = 1"""
+
+READINGS_TABLE_LAYOUT_SQL = f"""SELECT *, CAST(reading_timestamp AS DATE) AS reading_date
+FROM ({CLEAN_READINGS_SQL})"""
+
+LANDED_CSV_ROUND_TRIP_SQL = "SELECT * FROM power_readings"

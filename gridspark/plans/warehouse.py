@@ -557,3 +557,28 @@ SELECT ws + INTERVAL 1 minute AS window_end, node_id, node_type,
 FROM j GROUP BY ALL
 HAVING count(voltage_kv) > 0
    AND sum(voltage_kv) > CAST(nominal_voltage_kv AS DECIMAL(20,6)) * 1.15 * count(voltage_kv)"""
+
+NODE_HEALTH_SCORECARD_SQL = f"""WITH {CLEAN_READINGS_CTE}, {_NUMBERED_SERIES_CTE},
+episodes AS ({_EPISODES_BODY}), {_NODE_STATS_CTE}, {_beyond_sigma_sql(3)},
+spikes AS (
+  SELECT node_id FROM (
+    SELECT node_id, consumption_mwh AS c,
+           lag(consumption_mwh) OVER (PARTITION BY node_id ORDER BY reading_timestamp, reading_id) AS p
+    FROM clean WHERE reading_timestamp IS NOT NULL)
+  WHERE c IS NOT NULL AND p IS NOT NULL AND abs(c - p) > 0.5 * abs(p)),
+base AS (
+  SELECT node_id, region, node_type, capacity_mw FROM (
+    SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY region NULLS LAST,
+                                 node_type NULLS LAST, node_name NULLS LAST,
+                                 capacity_mw NULLS LAST) AS rn FROM grid_nodes) WHERE rn = 1),
+usage AS (SELECT node_id, count(*) AS rc, sum(consumption_mwh) AS s, count(consumption_mwh) AS n
+          FROM clean GROUP BY node_id),
+outs AS (SELECT node_id, count(*) AS e, sum(duration_hours) AS h FROM episodes GROUP BY node_id),
+an AS (SELECT node_id, count(*) AS a FROM beyond GROUP BY node_id),
+sp AS (SELECT node_id, count(*) AS k FROM spikes GROUP BY node_id)
+SELECT node_id, region, node_type, coalesce(rc, 0) AS reading_count,
+       CAST({exact_ratio_sql('s', 'n * capacity_mw', 2, 100)} AS DOUBLE) AS utilisation_pct,
+       coalesce(e, 0) AS outage_episodes, CAST(coalesce(h, 0) AS DOUBLE) AS outage_hours,
+       coalesce(a, 0) AS anomaly_readings, coalesce(k, 0) AS spike_readings
+FROM base LEFT JOIN usage USING (node_id) LEFT JOIN outs USING (node_id)
+LEFT JOIN an USING (node_id) LEFT JOIN sp USING (node_id)"""

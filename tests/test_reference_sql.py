@@ -50,6 +50,18 @@ CASES = [
      warehouse.GENERATION_MOVING_AVG_JOINED_SQL),
     ("historical_overvoltage_scan", warehouse.historical_overvoltage_scan,
      warehouse.HISTORICAL_OVERVOLTAGE_SCAN_SQL),
+    ("readings_batch_parse", batch_summary.readings_batch_parse,
+     batch_summary.READINGS_BATCH_PARSE_SQL),
+    ("regional_daily_summary", batch_summary.regional_daily_summary,
+     batch_summary.REGIONAL_DAILY_SUMMARY_SQL),
+    ("top_renewable_generators", batch_summary.top_renewable_generators,
+     batch_summary.TOP_RENEWABLE_GENERATORS_SQL),
+    ("readings_csv_load_lenient", loads.readings_csv_load_lenient,
+     loads.READINGS_CSV_LOAD_LENIENT_SQL),
+    ("clean_readings", loads.clean_readings, loads.CLEAN_READINGS_SQL),
+    ("readings_table_layout", loads.readings_table_layout, loads.READINGS_TABLE_LAYOUT_SQL),
+    ("landed_csv_round_trip", loads.landed_csv_round_trip, loads.LANDED_CSV_ROUND_TRIP_SQL),
+    ("node_health_scorecard", warehouse.node_health_scorecard, warehouse.NODE_HEALTH_SCORECARD_SQL),
 ]
 
 
