@@ -94,6 +94,7 @@ LIVE_CASES = [
     ("stream_replay_dedup", "STREAM_REPLAY_DEDUP_SQL"),
     ("land_grid_events", "LAND_GRID_EVENTS_SQL"),
     ("events_to_clean_readings", "EVENTS_TO_CLEAN_READINGS_SQL"),
+    ("event_encode", "EVENT_ENCODE_SQL"),
 ]
 
 
