@@ -105,8 +105,8 @@ def readings_table_layout(spark: SparkSession, root: str, buckets: int = 4,
     """Store clean readings partitioned by reading date and bucketed by node id.
 
     Size ``buckets`` so that one date of one bucket is a few hundred MB.  Rows are
-    hash-partitioned on (date, bucket id) first, so each date directory holds one
-    sorted file per bucket and the writes spread over all writer tasks.
+    rebalanced on (date, bucket id) first, so each date directory holds one sorted
+    file per bucket (more only for a bucket too large for one task).
     Joins and aggregations on node_id over the table then need no shuffle, and date
     filters prune directories.
     """
@@ -114,9 +114,10 @@ def readings_table_layout(spark: SparkSession, root: str, buckets: int = 4,
     cleaned = dedup.clean_readings(tables.readings(spark, root)) \
         .withColumn("reading_date", utc_date("reading_timestamp"))
     # the bucket id Spark assigns (Murmur3 hash of node_id modulo buckets); writer
-    # tasks each take whole (date, bucket) pairs, so each pair is one file
+    # tasks take whole (date, bucket) pairs, so each pair is one file, unless a pair
+    # is too large for one task (a busy node), which adaptive execution splits
     bucket = F.pmod(F.hash("node_id"), F.lit(buckets))
-    laid_out = cleaned.repartition(sinks.writer_tasks(cleaned), "reading_date", bucket)
+    laid_out = sinks.rebalanced(cleaned, ["reading_date", bucket])
     sinks.save_table(laid_out, table, output, partition_by=["reading_date"],
                      buckets=(buckets, "node_id"), sort_by=["node_id", "reading_timestamp"])
     return spark.table(table).select(*schemas.CLEAN_COLUMNS, "reading_date")
@@ -125,7 +126,7 @@ def readings_table_layout(spark: SparkSession, root: str, buckets: int = 4,
 def _stored_summary(spark: SparkSession, summary: DataFrame, table: str, output: str,
                     columns: list[str], hour_col: str) -> DataFrame:
     dated = summary.withColumn("summary_date", F.to_date(hour_col))
-    sinks.save_table(dated.repartition(sinks.writer_tasks(dated), "summary_date"), table, output,
+    sinks.save_table(sinks.rebalanced(dated, ["summary_date"]), table, output,
                      partition_by=["summary_date"])
     return spark.table(table).select(*columns)
 

@@ -37,11 +37,11 @@ def build_hourly_store(spark: SparkSession, landed: DataFrame, clean_table: str,
                        hourly_table: str, folder: str) -> None:
     """Create both tables from an initial load of landed readings."""
     clean = _dated_clean(dedup.clean_readings(landed))
-    sinks.save_table(clean.repartition(sinks.writer_tasks(clean), DATE), clean_table,
+    sinks.save_table(sinks.rebalanced(clean, [DATE]), clean_table,
                      f"{folder}/clean", partition_by=[DATE])
     stored = spark.table(clean_table)
     hourly = _dated_hourly(stored)
-    sinks.save_table(hourly.repartition(sinks.writer_tasks(hourly), DATE), hourly_table,
+    sinks.save_table(sinks.rebalanced(hourly, [DATE]), hourly_table,
                      f"{folder}/hourly", partition_by=[DATE])
 
 

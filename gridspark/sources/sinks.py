@@ -12,15 +12,14 @@ def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = N
                     sort_within: list[str] | None = None) -> None:
     """Write ``df`` to ``path``, replacing what was there.
 
-    With ``partition_by``, rows are first hash-partitioned on those columns so each
-    task writes whole partitions (one file per partition value instead of one per
-    task and value), then sorted within tasks by ``sort_within``.  The writer count
-    is the session's shuffle partition count, given explicitly so that adaptive
-    execution does not coalesce all partition directories into one writing task.
+    With ``partition_by``, rows are first rebalanced on those columns, so a task
+    writes whole partition values (one file per value rather than one per task and
+    value) while adaptive execution splits any value too large for one task and
+    merges small ones; then rows are sorted within tasks by ``sort_within``.
     """
     out = df
     if partition_by:
-        out = out.repartition(writer_tasks(df), *partition_by)
+        out = rebalanced(out, partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -33,6 +32,22 @@ def writer_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rebalanced(df: DataFrame, columns: list) -> DataFrame:
+    """Hash-partition on ``columns`` with adaptive size balancing: partitions larger
+    than the advisory size are split (a hot key spreads over several tasks) and
+    small ones are merged."""
+    names = []
+    for i, c in enumerate(columns):
+        if isinstance(c, str):
+            names.append(c)
+        else:
+            df = df.withColumn(f"_rebalance{i}", c)
+            names.append(f"_rebalance{i}")
+    out = df.hint("rebalance", *names)
+    extra = [n for n in names if n.startswith("_rebalance")]
+    return out.drop(*extra) if extra else out
+
+
 def save_table(df: DataFrame, name: str, path: str, partition_by: list[str] | None = None,
                buckets: tuple[int, str] | None = None, sort_by: list[str] | None = None) -> None:
     """Register ``df`` as catalog table ``name`` stored at ``path``, replacing any previous
