@@ -59,12 +59,13 @@ def test_landing_resumes_after_a_stop(spark, sf001, tmp_path):
 def test_alert_batches_delivered_twice_are_not_duplicated(spark, sf001, tmp_path):
     decoded = events.decode_events(tables.event_log(spark, sf001))
     alerts = monitoring.alert_stream(decoded)
-    write = monitoring.alert_table_writer(str(tmp_path / "alerts"))
+    write = monitoring.alert_table_writer(str(tmp_path / "alerts"), "alerts_test")
     write(alerts, 0)
     write(alerts, 0)
     write(alerts.limit(0), 1)
     stored = monitoring.read_alert_table(spark, str(tmp_path / "alerts"))
     assert stored.count() == alerts.count() == stored.select("seq_no").distinct().count()
+    assert spark.sql("SELECT count(*) FROM alerts_test").first()[0] == alerts.count()
 
 
 def test_replay_dedup_passes_each_reading_once_across_batches(spark, sf001, tmp_path):
