@@ -81,3 +81,27 @@ def test_replay_dedup_passes_each_reading_once_across_batches(spark, sf001, tmp_
                 .agg(F.min("seq_no").alias("seq_no")))
     assert sorted(map(tuple, out.select("reading_id", "seq_no").collect())) == \
         sorted(map(tuple, expected.collect()))
+
+
+def test_published_events_keep_each_node_in_one_partition_in_order(spark, sf001, tmp_path):
+    from gridspark.plans import live
+    encoded = live.event_encode(spark, sf001)
+    published = live.event_publish_by_node(spark, sf001, partitions=32,
+                                           output=str(tmp_path / "published"))
+    assert published.count() == encoded.count()
+    assert published.select("key", "value").exceptAll(encoded).count() == 0
+    assert published.groupBy("key").agg(F.countDistinct("partition").alias("p")) \
+        .where("p > 1").count() == 0
+    assert published.where((F.col("partition") < 0) | (F.col("partition") > 31)).count() == 0
+    rows = published.select(
+        "key", "partition", "position",
+        F.get_json_object("value", "$.timestamp").alias("ts"),
+        F.get_json_object("value", "$.reading_id").alias("rid")).collect()
+    by_key = {}
+    for r in sorted(rows, key=lambda r: (r.partition, r.position)):
+        by_key.setdefault(r.key, []).append((r.ts, r.rid))
+    assert all(seq == sorted(seq) for seq in by_key.values())
+    positions = {}
+    for r in rows:
+        positions.setdefault(r.partition, []).append(r.position)
+    assert all(sorted(p) == list(range(len(p))) for p in positions.values())
