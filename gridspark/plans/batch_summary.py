@@ -40,8 +40,9 @@ def readings_batch_parse(spark: SparkSession, root: str) -> DataFrame:
 def write_summary(spark: SparkSession, summary: DataFrame, folder: str) -> DataFrame:
     """Replace the summary at ``folder``: one directory per date, rows ordered by
     region and node type inside each file.  Returns the stored rows."""
+    # a date holds at most one row per region and node type after aggregation
     sinks.replace_parquet(summary, folder, partition_by=["date"],
-                          sort_within=["date", "region", "node_type"])
+                          sort_within=["date", "region", "node_type"], balance=False)
     return spark.read.schema(summary.schema).parquet(folder).select(*SUMMARY_ORDER)
 
 

@@ -126,7 +126,8 @@ def readings_table_layout(spark: SparkSession, root: str, buckets: int = 4,
 def _stored_summary(spark: SparkSession, summary: DataFrame, table: str, output: str,
                     columns: list[str], hour_col: str) -> DataFrame:
     dated = summary.withColumn("summary_date", F.to_date(hour_col))
-    sinks.save_table(sinks.rebalanced(dated, ["summary_date"]), table, output,
+    # at most one row per node and hour in a date; hash-spread so dates write in parallel
+    sinks.save_table(dated.repartition(sinks.writer_tasks(dated), "summary_date"), table, output,
                      partition_by=["summary_date"])
     return spark.table(table).select(*columns)
 
@@ -215,4 +216,9 @@ WHERE rn = 1"""
 READINGS_TABLE_LAYOUT_SQL = f"""SELECT *, CAST(reading_timestamp AS DATE) AS reading_date
 FROM ({CLEAN_READINGS_SQL})"""
 
-LANDED_CSV_ROUND_TRIP_SQL = "SELECT * FROM power_readings"
+def _round_trip_sql() -> str:
+    from gridspark.plans.warehouse import LANDED_UTC_COLUMNS
+    return f"SELECT {LANDED_UTC_COLUMNS} FROM power_readings"
+
+
+LANDED_CSV_ROUND_TRIP_SQL = _round_trip_sql()

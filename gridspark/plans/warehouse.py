@@ -405,12 +405,20 @@ SELECT reading_id, node_id, node_type, region, reading_timestamp,
 FROM s WHERE consumption_mwh IS NOT NULL AND prev IS NOT NULL
   AND abs(consumption_mwh - prev) > 0.5 * abs(prev)"""
 
-ALERT_HISTORY_LOOKUP_SQL = """SELECT * FROM alert_history
+ALERT_HISTORY_LOOKUP_SQL = """SELECT alert_id, node_id, alert_type, severity,
+       timezone('UTC', alert_timestamp) AS alert_timestamp,
+       timezone('UTC', resolution_timestamp) AS resolution_timestamp,
+       is_resolved, affected_mw, resolution_action
+FROM alert_history
 WHERE node_id = 'NODE0000001' AND alert_type = 'Outage'
   AND alert_timestamp >= TIMESTAMPTZ '2024-03-01 00:00:00+00'
   AND alert_timestamp < TIMESTAMPTZ '2024-04-01 00:00:00+00'"""
 
-LATEST_LANDED_EVENTS_SQL = """SELECT * FROM power_readings
+LANDED_UTC_COLUMNS = """timezone('UTC', event_time) AS event_time, reading_id, node_id,
+       timezone('UTC', reading_timestamp) AS reading_timestamp, consumption_mwh, generation_mwh,
+       net_flow_mwh, voltage_kv, frequency_hz, power_factor, temperature_c, is_peak_demand,
+       outage_flag, region, node_type"""
+LATEST_LANDED_EVENTS_SQL = f"""SELECT {LANDED_UTC_COLUMNS} FROM power_readings
 ORDER BY event_time DESC, reading_id LIMIT 20"""
 
 GENERATION_MOVING_AVG_SQL = f"""WITH {CLEAN_READINGS_CTE},

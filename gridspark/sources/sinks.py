@@ -9,17 +9,21 @@ from gridspark import schemas
 
 
 def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                    sort_within: list[str] | None = None) -> None:
+                    sort_within: list[str] | None = None, balance: bool = True) -> None:
     """Write ``df`` to ``path``, replacing what was there.
 
     With ``partition_by``, rows are first rebalanced on those columns, so a task
     writes whole partition values (one file per value rather than one per task and
     value) while adaptive execution splits any value too large for one task and
     merges small ones; then rows are sorted within tasks by ``sort_within``.
+    ``balance=False`` hash-partitions over the session's shuffle partition count
+    instead, for aggregated rows whose size per partition value is bounded, so that
+    many small partition values are written by parallel tasks.
     """
     out = df
     if partition_by:
-        out = rebalanced(out, partition_by)
+        out = rebalanced(out, partition_by) if balance else \
+            out.repartition(writer_tasks(out), *partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
