@@ -124,3 +124,33 @@ def publish_by_node(encoded: DataFrame, partitions: int = 32) -> DataFrame:
     # row's position within its partition in the lower 33 bits.
     position = F.monotonically_increasing_id() - (pid.cast("long") * F.lit(1 << 33))
     return ordered.select("key", "value", pid.alias("partition"), position.alias("position"))
+
+
+def read_event_log_kafka(spark: SparkSession, servers: str, topic: str,
+                         starting_offsets: str = "earliest") -> DataFrame:
+    """The event log from a Kafka topic, in the stored event log's layout: offset as
+    seq_no (unique within a partition), Kafka partition, broker timestamp as
+    enqueued_time, message key as partition_key and the UTF-8 value as body.
+
+    Needs the Kafka connector on the classpath.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    return raw.select(F.col("offset").alias("seq_no"), F.col("partition").alias("partition_id"),
+                      F.col("timestamp").alias("enqueued_time"),
+                      F.col("key").cast("string").alias("partition_key"),
+                      F.col("value").cast("string").alias("body"))
+
+
+def publish_to_kafka(published: DataFrame, servers: str, topic: str) -> None:
+    """Send events laid out by ``publish_by_node`` to a Kafka topic, each to the
+    partition it was assigned, in its position order within that partition: one
+    writing task per Kafka partition sends its rows in position order.
+
+    Needs the Kafka connector on the classpath.
+    """
+    partitions = published.select(F.max("partition")).first()[0]
+    (published.repartition((partitions or 0) + 1, "partition")
+     .sortWithinPartitions("partition", "position").select("key", "value", "partition")
+     .write.format("kafka").option("kafka.bootstrap.servers", servers)
+     .option("topic", topic).save())
