@@ -105,3 +105,28 @@ def test_published_events_keep_each_node_in_one_partition_in_order(spark, sf001,
     for r in rows:
         positions.setdefault(r.partition, []).append(r.position)
     assert all(sorted(p) == list(range(len(p))) for p in positions.values())
+
+
+def test_refresh_rewrites_only_touched_dates(spark, sf001, tmp_path):
+    from gridspark.plans import refresh
+
+    def files_by_date(folder):
+        out = {}
+        for d in os.listdir(folder):
+            if d.startswith("summary_date="):
+                out[d] = sorted(f for f in os.listdir(os.path.join(folder, d)) if f.endswith(".parquet"))
+        return out
+
+    landed = tables.readings(spark, sf001)
+    cut = F.to_timestamp(F.lit("2024-10-01T00:00:00Z"))
+    refresh.build_hourly_store(spark, landed.where(F.col("event_time") < cut),
+                               "refresh_clean_test", "refresh_hourly_test", str(tmp_path))
+    before = files_by_date(str(tmp_path / "hourly"))
+    touched = refresh.refresh_hourly_store(spark, landed.where(F.col("event_time") >= cut),
+                                           "refresh_clean_test", "refresh_hourly_test")
+    after = files_by_date(str(tmp_path / "hourly"))
+    touched_dirs = {f"summary_date={d.isoformat()}" for d in touched if d is not None}
+    untouched = set(before) - touched_dirs
+    assert untouched and touched_dirs
+    assert all(before[d] == after[d] for d in untouched)
+    assert any(before.get(d) != after.get(d) for d in touched_dirs)
