@@ -226,3 +226,17 @@ def test_landed_csv_reload_fails_on_a_bad_row(spark, tmp_path):
     ok = loads.read_landed_csv_strict(spark, str(tmp_path / "export")).limit(1).collect()[0]
     assert ok.reading_id == "R1" and ok.consumption_mwh == Decimal("1.5000")
     assert ok.event_time == dt.datetime(2024, 1, 1, 0, 0, 5)
+
+
+def test_window_size_is_a_parameter(spark):
+    nodes = spark.createDataFrame([("N1", "Northeast", "Sub")], "node_id string, region string, node_type string")
+    volts = spark.createDataFrame([("Sub", 100.0)], "node_type string, nominal_voltage_kv double")
+    ev = spark.createDataFrame(
+        [(T0 + dt.timedelta(minutes=1), "N1", Decimal("120")),
+         (T0 + dt.timedelta(minutes=4), "N1", Decimal("112"))],
+        "event_time timestamp, node_id string, voltage_kv decimal(18,6)")
+    one = [r.window_end for r in alerts.overvoltage_windows(ev, nodes, volts).collect()]
+    five = [(r.window_end, r.avg_voltage_kv)
+            for r in alerts.overvoltage_windows(ev, nodes, volts, window="5 minutes").collect()]
+    assert one == [T0 + dt.timedelta(minutes=2)]
+    assert five == [(T0 + dt.timedelta(minutes=5), 116.0)]

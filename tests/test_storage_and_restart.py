@@ -130,3 +130,47 @@ def test_refresh_rewrites_only_touched_dates(spark, sf001, tmp_path):
     assert untouched and touched_dirs
     assert all(before[d] == after[d] for d in untouched)
     assert any(before.get(d) != after.get(d) for d in touched_dirs)
+
+
+def test_late_event_still_alerts_but_misses_its_closed_window(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    import pyarrow as pa
+
+    from gridspark.operators import alerts as alert_ops
+
+    # made-up events for the test: one node, out-of-band frequency on every event
+    def event(seq, at):
+        body = {"reading_id": f"E{seq}", "node_id": "N1", "timestamp": at.strftime("%Y-%m-%dT%H:%M:%SZ"),
+                "consumption_mwh": "1.0", "frequency_hz": "49.0", "outage_flag": "False"}
+        return pa.table({"seq_no": pa.array([seq], pa.int64()), "partition_id": pa.array([0], pa.int32()),
+                         "enqueued_time": pa.array([at], pa.timestamp("us", tz="UTC")),
+                         "partition_key": ["N1"], "body": [json.dumps(body)]})
+
+    t0 = dt.datetime(2025, 1, 6, tzinfo=dt.timezone.utc)
+    arrivals = [t0 + dt.timedelta(seconds=10), t0 + dt.timedelta(minutes=5),
+                t0 + dt.timedelta(minutes=6), t0 + dt.timedelta(seconds=30),
+                t0 + dt.timedelta(hours=2), t0 + dt.timedelta(hours=2, seconds=1)]
+    folder = tmp_path / "log"
+    folder.mkdir()
+    for i, at in enumerate(arrivals):
+        path = folder / f"ev_{i}.parquet"
+        pq.write_table(event(i, at), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    def stream():
+        log = events.read_event_log_stream(spark, str(folder), table="ev_*", max_files_per_trigger=1)
+        return events.decode_events(log)
+
+    monitoring.start_alerts(stream(), str(tmp_path / "alerts"), str(tmp_path / "ck_a"),
+                            available_now=True, table="late_alerts_test").awaitTermination()
+    alerted = {r.reading_id for r in monitoring.read_alert_table(spark, str(tmp_path / "alerts")).collect()}
+    assert {"E0", "E1", "E2", "E3"} <= alerted
+
+    minutes = alert_ops.hourly_event_summary(monitoring.watermarked(stream()), window="1 minute")
+    monitoring.to_files(minutes, str(tmp_path / "minutes"), str(tmp_path / "ck_m"), "late_minutes",
+                        available_now=True).awaitTermination()
+    counts = {r.window_start: r.reading_count for r in spark.read.parquet(str(tmp_path / "minutes")).collect()}
+    assert counts[dt.datetime(2025, 1, 6, 0, 0)] == 1
+    assert counts[dt.datetime(2025, 1, 6, 0, 5)] == 1 and counts[dt.datetime(2025, 1, 6, 0, 6)] == 1
