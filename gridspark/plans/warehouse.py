@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.operators import (alerts, anomalies, audit, dedup, dimensions, health, outages,
                                  summaries, trends, utilisation)
+from gridspark.session import new_job_folder
 from gridspark.sources import tables
 
 
@@ -173,8 +174,17 @@ def generation_moving_avg_joined(spark: SparkSession, root: str) -> DataFrame:
     return trends.generation_moving_avg_joined(clean(spark, root), tables.nodes(spark, root))
 
 
-def node_health_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    c = clean(spark, root)
+def stored_clean(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Clean readings written once to ``folder`` (Parquet) and read back, for jobs that
+    use them in several branches: each branch then scans the stored columns it needs
+    instead of repeating the deduplication shuffle, and the lineage is cut."""
+    clean(spark, root).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def node_health_scorecard(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    output = output or new_job_folder(spark, "node_health_scorecard")
+    c = stored_clean(spark, root, f"{output}/clean")
     return health.node_health_scorecard(
         c, tables.nodes(spark, root), outages.outage_episodes(c),
         anomalies.zscore_anomalies(c), anomalies.demand_spikes(c))
