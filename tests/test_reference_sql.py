@@ -78,10 +78,14 @@ def test_job_matches_reference_sql(spark, name, job, sql, folder):
     assert problem is None, problem
 
 
-def test_hourly_refresh_equals_full_build(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hourly_refresh_equals_full_build(spark, folder):
+    import os
     from gridspark.plans import refresh
-    refreshed = refresh.hourly_summary_refresh(spark, sf01)
-    columns, expected = duckdb_rows(sf01, warehouse.HOURLY_NODE_SUMMARY_SQL)
+    from tests.conftest import data_dir
+    root = os.path.join(data_dir(), folder)
+    refreshed = refresh.hourly_summary_refresh(spark, root)
+    columns, expected = duckdb_rows(root, warehouse.HOURLY_NODE_SUMMARY_SQL)
     assert refreshed.columns == columns
     problem = same_rows([tuple(r) for r in refreshed.collect()], expected)
     assert problem is None, problem
