@@ -240,3 +240,21 @@ def test_window_size_is_a_parameter(spark):
             for r in alerts.overvoltage_windows(ev, nodes, volts, window="5 minutes").collect()]
     assert one == [T0 + dt.timedelta(minutes=2)]
     assert five == [(T0 + dt.timedelta(minutes=5), 116.0)]
+
+
+def test_exact_ratio_matches_decimal_half_up(spark):
+    import random
+    from decimal import ROUND_HALF_UP
+
+    from gridspark.functions import exact_ratio
+
+    rng = random.Random(11)
+    pairs = [(Decimal("0.125"), 1), (Decimal("-0.125"), 1), (Decimal("2.675"), 1), (Decimal("1"), 0),
+             (Decimal("-1.005"), 1), (Decimal("19.995"), -1)]
+    pairs += [(Decimal(rng.randrange(-10**6, 10**6)) / 1000, rng.choice([1, 3, 7, 8, 40, 625]))
+              for _ in range(300)]
+    df = spark.createDataFrame([(n, d) for n, d in pairs], "n decimal(18,4), d long")
+    got = [r.q for r in df.select(exact_ratio("n", "d", 2).alias("q")).collect()]
+    for (n, d), q in zip(pairs, got):
+        want = None if d == 0 else (n / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert q == want, (n, d, q, want)
