@@ -258,3 +258,15 @@ def test_exact_ratio_matches_decimal_half_up(spark):
     for (n, d), q in zip(pairs, got):
         want = None if d == 0 else (n / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert q == want, (n, d, q, want)
+
+
+def test_dedup_without_tie_resolution_prunes_the_scan(spark, sf001):
+    from gridspark.sources import tables
+    landed = tables.readings(spark, sf001)
+    loose = dedup.clean_readings(landed, resolve_ties=False).select("reading_id", "region")
+    plan = loose._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "consumption_mwh" not in scan and "region" in scan
+    assert loose.count() == landed.select("reading_id").distinct().count()
+    strict = dedup.clean_readings(landed).select("reading_id", "region")
+    assert sorted(map(tuple, loose.collect())) == sorted(map(tuple, strict.collect()))
