@@ -37,18 +37,14 @@ def apply_settings(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-shared folder for job outputs: the session's checkpoint folder.
+    """The folder for job outputs, which all executors must be able to reach.
 
-    ``gridspark.output.dir`` overrides it.  Jobs never fall back to a machine-local
-    temporary folder; a session without either setting is an error.
+    The first that is set of ``gridspark.output.dir``, the session's checkpoint folder,
+    and the warehouse folder.  Jobs never use a machine-local temporary folder.
     """
-    root = spark.conf.get("gridspark.output.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no shared output folder: set spark.checkpoint.dir (SparkContext.setCheckpointDir) "
-            "or gridspark.output.dir")
+    root = (spark.conf.get("gridspark.output.dir", None)
+            or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return root.rstrip("/")
 
 
