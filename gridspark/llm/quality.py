@@ -60,11 +60,11 @@ class QuadraticDiscriminant:
         return 1 / (1 + np.exp(-np.clip(density[1] - density[0], -30, 30)))
 
 
-def fit(rows: np.ndarray, labels: np.ndarray, shrinkage: float = 0.1) -> QuadraticDiscriminant:
+def fit(rows: np.ndarray, labels: np.ndarray, shrinkage: float = 0.2) -> QuadraticDiscriminant:
     """Fit both classes; a class without rows takes the pooled mean and covariance."""
     width = rows.shape[1] if rows.size else len(statistics(""))
     rows = rows.reshape(-1, width)
-    spread = rows.var(0) + 0.01 if len(rows) else np.ones(width)
+    spread = rows.var(0) + 0.1 if len(rows) else np.ones(width)
     means, factors, constants = [], [], []
     for y in (0, 1):
         own = rows[labels == y] if (labels == y).any() else rows

@@ -30,7 +30,7 @@ _SENSITIVE = re.compile(r"(?:key|token|secret|passw|passphrase|auth|credential|b
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=~.-]{16,}")
 CONTEXT_CHARS = 160
 REACH_CHARS = 64
-NOVEL_BYTES_PER_CHAR = 0.7
+NOVEL_BYTES_PER_CHAR = 0.9
 
 # Words that code and configuration repeat around credentials; they prime the compressor.
 IDENTIFIERS = """access account address api application archive array authorization available
@@ -73,8 +73,8 @@ class NoveltyScan:
 
     def marginal_bytes(self, before: str, token: str, after: str) -> int:
         """Compressed bytes that ``token`` adds to its surroundings."""
-        around = (before + after).encode()
-        return len(self._compress(around + token.encode())) - len(self._compress(around))
+        around = (before + after).lower().encode()
+        return len(self._compress(around + token.lower().encode())) - len(self._compress(around))
 
     def spans(self, text: str, covered: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """Novel tokens that overlap no span of ``covered``."""

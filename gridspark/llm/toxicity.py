@@ -22,6 +22,8 @@ from gridspark.llm.tables import read_table
 BUCKETS = 1 << 17
 NGRAM_BYTES = (4, 5, 6)
 PIECE_BYTES = 1 << 20
+MIN_STEPS = 400            # small samples are gone through more often
+COMMON_SHARE = 0.02       # of the sampled documents must hold an n-gram for it to get a vector
 
 
 def _ngram_buckets(data: np.ndarray) -> np.ndarray:
@@ -69,11 +71,11 @@ class SubwordModel:
         return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
 
-def fit(texts: list[str], labels: list[int], dim: int = 4, epochs: int = 6,
-        rate: float = 2.0, batch: int = 64, seed: int = 7) -> SubwordModel:
+def fit(texts: list[str], labels: list[int], dim: int = 4, epochs: int = 8,
+        rate: float = 5.0, batch: int = 64, seed: int = 7) -> SubwordModel:
     """Train n-gram vectors and the softmax over their average jointly (Adagrad).
 
-    n-grams of fewer than three sampled documents keep a zero vector.  With no labelled
+    N-grams of few sampled documents keep a zero vector: they would only fit noise.  With no labelled
     texts, or one class only, every score is that class's share.
     """
     y = np.asarray(labels, np.int64)
@@ -86,12 +88,14 @@ def fit(texts: list[str], labels: list[int], dim: int = 4, epochs: int = 6,
         found, counts = np.unique(np.concatenate(list(subwords(text))), return_counts=True)
         bags.append((found, counts / max(counts.sum(), 1)))
     spread = np.bincount(np.concatenate([found for found, _ in bags]), minlength=BUCKETS)
-    bags = [(found[spread[found] > 2], part[spread[found] > 2]) for found, part in bags]
+    common = spread >= max(3, COMMON_SHARE * len(bags))
+    bags = [(found[common[found]], part[common[found]]) for found, part in bags]
     rng = np.random.default_rng(seed)
-    vectors = rng.normal(0, 0.01, (BUCKETS, dim)).astype(np.float32) * (spread > 2)[:, None]
+    vectors = rng.normal(0, 0.01, (BUCKETS, dim)).astype(np.float32) * common[:, None]
     softmax = rng.normal(0, 1, (dim, 2)).astype(np.float32)
     bias = np.array([-prior / 2, prior / 2], np.float32)
     seen_v, seen_s, seen_b = np.full(BUCKETS, 1e-8, np.float32), np.full((dim, 2), 1e-8), np.full(2, 1e-8)
+    epochs = max(epochs, MIN_STEPS * batch // len(bags))
     for epoch in range(epochs):
         order = rng.permutation(len(bags))
         step = rate * (1 - epoch / epochs)
