@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, no exponent.
 PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# Timestamps accepted from uploaded files: yyyy-MM-dd, 'T' or space, HH:mm:ss,
-# optionally six fraction digits, optional Z.
-TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?Z?$"
+# Timestamps accepted from uploaded files: yyyy-MM-dd, 'T' or space, HH:mm:ss, optional Z.
+TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?$"
 # Timestamps accepted from event bodies: yyyy-MM-ddTHH:mm:ssZ or yyyy-MM-dd HH:mm:ss.
 EVENT_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}Z| [0-9]{2}:[0-9]{2}:[0-9]{2})$"
 # A CSV field after its leading comma: a double-quoted text (quotes inside doubled)
-# or a run of characters without comma or quote.  Matched left to right in one pass.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
+# or a run of characters without comma or quote.  Matched left to right in one pass;
+# possessive repeats keep long fields off the matcher's stack.
+CSV_FIELD_PATTERN = r',(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 
 def _col(c) -> Column:
@@ -88,11 +88,15 @@ def split_csv_fields(line) -> Column:
 
     Lines without a double quote take a plain split; quoted lines are matched field
     by field after a comma is put in front of the line, so every field, the first
-    and empty ones included, is preceded by the comma its match consumes.
+    and empty ones included, is preceded by the comma its match consumes.  A line whose
+    matches do not add up to it has a broken quote and gives an empty array.
     """
     c = _col(line)
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(CSV_FIELD_PATTERN), 1)
-    return F.when(c.contains('"'), quoted).otherwise(F.split(c, ",", -1))
+    matches = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(CSV_FIELD_PATTERN), 0)
+    fields = F.when(F.array_join(matches, "") == F.concat(F.lit(","), c),
+                    F.transform(matches, lambda m: F.substring(m, F.lit(2), F.length(m)))) \
+        .otherwise(F.array().cast("array<string>"))
+    return F.when(c.contains('"'), fields).otherwise(F.split(c, ",", -1))
 
 
 def unquote(field) -> Column:

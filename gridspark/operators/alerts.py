@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.functions import as_double, exact_ratio, mean, utc_date
-from gridspark.operators.dimensions import bounded_broadcast, with_node_attributes
+from gridspark.operators.dimensions import with_node_attributes
 
 # Normal frequency band in Hz; values strictly outside it raise an alert.
 FREQUENCY_LOW = Decimal("49.8")
@@ -57,7 +57,7 @@ def overvoltage_windows(events: DataFrame, nodes: DataFrame, voltages: DataFrame
     """
     typed = with_node_attributes(events.select(time_col, "node_id", "voltage_kv"), nodes,
                                  MONITOR_ORDER, ["node_type"])
-    joined = typed.join(bounded_broadcast(voltages), "node_type", "inner")
+    joined = typed.join(voltages, "node_type", "inner")
     agg = (joined.groupBy(F.window(time_col, window).alias("w"), "node_id", "node_type",
                           "nominal_voltage_kv")
            .agg(F.sum("voltage_kv").alias("_sum"), F.count("voltage_kv").alias("_n")))
@@ -76,7 +76,7 @@ def peak_demand_windows(events: DataFrame, nodes: DataFrame, capacity: DataFrame
     """Per region and tumbling window: total consumption against ``factor`` x capacity."""
     placed = with_node_attributes(events.select(time_col, "node_id", "consumption_mwh"), nodes,
                                   MONITOR_ORDER, ["region"])
-    joined = placed.join(bounded_broadcast(capacity), "region", "inner")
+    joined = placed.join(capacity, "region", "inner")
     agg = (joined.groupBy(F.window(time_col, window).alias("w"), "region", "total_capacity_mw")
            .agg(F.sum("consumption_mwh").alias("_sum")))
     threshold = F.col("total_capacity_mw").cast("decimal(20,6)") * _dec(factor)

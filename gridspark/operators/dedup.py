@@ -9,7 +9,7 @@ from gridspark import schemas
 
 
 def latest_copy_per_reading(landed: DataFrame, key: str = "reading_id",
-                            arrival: str = "event_time", resolve_ties: bool = True) -> DataFrame:
+                            arrival: str = "event_time") -> DataFrame:
     """Keep the last-arriving copy of each reading and drop the arrival column.
 
     The copy with the greatest arrival time wins; equal arrivals fall back to the
@@ -17,21 +17,23 @@ def latest_copy_per_reading(landed: DataFrame, key: str = "reading_id",
     and recomputing it anywhere in a plan picks the same row.  ``row_number() = 1``
     is planned as a partial group limit before the shuffle and a final one after
     it, so a reading delivered many times shuffles at most one copy per map task.
-
-    ``resolve_ties=False`` orders by arrival alone: among copies that share the latest
-    arrival any one may be kept, but a query that reads few columns then scans only
-    those (the payload order otherwise makes every column part of the plan).
     """
     payload = [c for c in landed.columns if c not in (key, arrival)]
-    tie_break = [F.desc_nulls_last(c) for c in payload] if resolve_ties else []
+    tie_break = [F.desc_nulls_last(c) for c in payload]
     newest = Window.partitionBy(key).orderBy(F.desc_nulls_last(arrival), *tie_break)
     return (landed.withColumn("_rank", F.row_number().over(newest))
             .where(F.col("_rank") == 1).select(key, *payload))
 
 
-def clean_readings(landed: DataFrame, resolve_ties: bool = True) -> DataFrame:
-    """Clean readings: one row per reading id, its latest arrival, in the clean layout."""
-    return latest_copy_per_reading(landed, resolve_ties=resolve_ties).select(*schemas.CLEAN_COLUMNS)
+def clean_readings(landed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Clean readings: one row per reading id, its latest arrival, in the clean layout.
+
+    ``columns`` names what a report reads besides the reading id.  Nothing else is then
+    scanned, shuffled or sorted, and copies with equal arrival are told apart by these alone.
+    """
+    wanted = schemas.CLEAN_COLUMNS if columns is None else \
+        [c for c in schemas.CLEAN_COLUMNS if c == "reading_id" or c in columns]
+    return latest_copy_per_reading(landed.select("event_time", *wanted)).select(*wanted)
 
 
 def duplicate_report(landed: DataFrame) -> DataFrame:

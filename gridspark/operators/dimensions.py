@@ -1,29 +1,13 @@
-"""Node registry lookups: one record per node, size-checked broadcast joins, orphans."""
+"""Node registry lookups: one record per node, joins to it, orphans.
+
+Spark broadcasts a lookup where its size allows that and shuffles it otherwise.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a lookup table that may be broadcast to every task.
-# Beyond it, joins fall back to a shuffle join (with adaptive skew splitting).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``lookup`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check is a bounded count (``limit(max_rows + 1)``), so it reads at most
-    ``max_rows + 1`` rows of an already reduced lookup.  A larger lookup is returned
-    unmarked and Spark plans a shuffle join instead.
-    """
-    if lookup.isStreaming:
-        return lookup
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
-
-
 def _sort_key(columns: list[str], nulls_last: bool) -> Column:
     parts = []
     for c in columns:
@@ -52,13 +36,12 @@ def one_record_per_node(nodes: DataFrame, order: list[str], keep: list[str] | No
 def with_node_attributes(readings: DataFrame, nodes: DataFrame, order: list[str],
                          keep: list[str]) -> DataFrame:
     """Inner-join readings to one registry record per node; unknown nodes drop out."""
-    lookup = bounded_broadcast(one_record_per_node(nodes, order, keep))
-    return readings.join(lookup, "node_id", "inner")
+    return readings.join(one_record_per_node(nodes, order, keep), "node_id", "inner")
 
 
 def orphan_readings(readings: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per node id missing from the registry, the number of readings that name it."""
-    known = bounded_broadcast(nodes.select("node_id").distinct())
+    known = nodes.select("node_id").distinct()
     return (readings.join(known, "node_id", "left_anti")
             .groupBy("node_id").agg(F.count(F.lit(1)).alias("skipped_readings")))
 

@@ -41,7 +41,7 @@ def readings_csv_load_lenient(spark: SparkSession, root: str,
     output = output or new_job_folder(spark, "readings_csv_load")
     lines = tables.csv_lines(spark, root)
     parsed = csv_lines.reading_lines(lines)
-    csv_lines.rejected_lines(parsed, lines).write.mode("append").parquet(f"{output}/quarantine")
+    csv_lines.rejected_lines(parsed).write.mode("append").parquet(f"{output}/quarantine")
     csv_lines.valid_rows(parsed).write.mode("append").parquet(f"{output}/readings")
     loaded = spark.read.parquet(f"{output}/readings")
     log.info("loaded %d lines, rejected %d", loaded.count(),
@@ -175,7 +175,7 @@ def _typed_field(name: str, pos: int, kind: str) -> str:
     text = f"(CASE WHEN raw[{pos}] NOT IN ('', 'NULL', 'null') AND t[{pos}] <> '' THEN t[{pos}] END)"
     plain = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
     if kind == "timestamp":
-        pattern = ("'[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{6})?Z?'")
+        pattern = ("'[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?'")
         core = f"replace(replace({text}, 'T', ' '), 'Z', '')"
         parsed = (f"CASE WHEN regexp_full_match({text}, {pattern}) THEN coalesce("
                   f"try_strptime({core}, '%Y-%m-%d %H:%M:%S'), try_strptime({core}, '%Y-%m-%d %H:%M:%S.%f')) END")

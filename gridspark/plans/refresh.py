@@ -11,6 +11,8 @@ so its groups disappear.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +24,17 @@ from gridspark.session import new_job_folder
 from gridspark.sources import sinks, tables
 
 DATE = "summary_date"
+# The partition of readings without a timestamp.
+NO_DATE = datetime.date(1900, 1, 1)
 
 
 def _dated_clean(clean: DataFrame) -> DataFrame:
-    return clean.select(*schemas.CLEAN_COLUMNS, utc_date("reading_timestamp").alias(DATE))
+    return clean.select(*schemas.CLEAN_COLUMNS, F.coalesce(utc_date("reading_timestamp"), F.lit(NO_DATE)).alias(DATE))
 
 
 def _dated_hourly(clean: DataFrame) -> DataFrame:
     return summaries.hourly_node_summary(clean).select(
-        *HOURLY_SUMMARY_COLUMNS, F.to_date("hour_bucket").alias(DATE))
+        *HOURLY_SUMMARY_COLUMNS, F.coalesce(F.to_date("hour_bucket"), F.lit(NO_DATE)).alias(DATE))
 
 
 def build_hourly_store(spark: SparkSession, landed: DataFrame, clean_table: str,
@@ -53,9 +57,9 @@ def _overwrite_dates(spark: SparkSession, rows: DataFrame, table: str, dates: li
     present = {r[0] for r in rows.select(DATE).distinct().collect()}
     select = ", ".join(c for c in columns if c != DATE)
     for d in dates:
-        if d is not None and d not in present:
+        if d not in present:
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({DATE} = DATE'{d.isoformat()}') "
-                      f"SELECT {select} FROM {table} WHERE false")
+                      f"SELECT {select} FROM {{rows}} WHERE false", rows=rows)
 
 
 def refresh_hourly_store(spark: SparkSession, increment: DataFrame, clean_table: str,
@@ -70,10 +74,7 @@ def refresh_hourly_store(spark: SparkSession, increment: DataFrame, clean_table:
                .distinct())
     # one row per calendar day touched by this increment
     dates = [r[0] for r in touched.collect()]
-    date_filter = F.col(DATE).isin([d for d in dates if d is not None])
-    if None in dates:
-        date_filter = date_filter | F.col(DATE).isNull()
-    kept = stored.where(date_filter).join(ids, "reading_id", "left_anti")
+    kept = stored.where(F.col(DATE).isin(dates)).join(ids, "reading_id", "left_anti")
     # materialised before the clean table it was read from is overwritten
     rebuilt = kept.unionByName(winners).checkpoint()
     _overwrite_dates(spark, rebuilt, clean_table, dates)

@@ -15,45 +15,54 @@ from gridspark.session import new_job_folder
 from gridspark.sources import tables
 
 
-def clean(spark: SparkSession, root: str) -> DataFrame:
-    """Clean readings derived from the landed readings under ``root``."""
-    return dedup.clean_readings(tables.readings(spark, root))
+# Landed columns that groups of reports read.
+CONSUMPTION = ["node_id", "reading_timestamp", "consumption_mwh"]
+PLACED_CONSUMPTION = [*CONSUMPTION, "region", "node_type"]
+GENERATION = ["node_id", "reading_timestamp", "generation_mwh"]
+REGION_GENERATION = ["region", "reading_timestamp", "generation_mwh"]
+OUTAGES = ["node_id", "reading_timestamp", "outage_flag"]
+ALERT_INPUTS = ["node_id", "reading_timestamp", "consumption_mwh", "voltage_kv", "frequency_hz", "outage_flag"]
+
+
+def clean(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Clean readings, or the given columns of them, derived from the landed ones under ``root``."""
+    return dedup.clean_readings(tables.readings(spark, root), columns)
 
 
 def hourly_consumption_stats(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.hourly_consumption_stats(clean(spark, root))
+    return summaries.hourly_consumption_stats(clean(spark, root, CONSUMPTION))
 
 
 def daily_renewable_share(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.daily_renewable_share(clean(spark, root), tables.nodes(spark, root))
+    return summaries.daily_renewable_share(clean(spark, root, GENERATION), tables.nodes(spark, root))
 
 
 def daily_node_consumption(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.daily_node_consumption(clean(spark, root))
+    return summaries.daily_node_consumption(clean(spark, root, CONSUMPTION))
 
 
 def daily_region_generation(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.daily_region_generation(clean(spark, root))
+    return summaries.daily_region_generation(clean(spark, root, REGION_GENERATION))
 
 
 def node_consumption_stats(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.node_consumption_stats(clean(spark, root))
+    return summaries.node_consumption_stats(clean(spark, root, ["node_id", "consumption_mwh"]))
 
 
 def underutilised_nodes(spark: SparkSession, root: str, below: float = 20.0) -> DataFrame:
-    return utilisation.underutilised_nodes(clean(spark, root), tables.nodes(spark, root), below)
+    return utilisation.underutilised_nodes(clean(spark, root, ["node_id", "consumption_mwh"]), tables.nodes(spark, root), below)
 
 
 def utilisation_bands(spark: SparkSession, root: str) -> DataFrame:
-    return utilisation.utilisation_bands(clean(spark, root), tables.nodes(spark, root))
+    return utilisation.utilisation_bands(clean(spark, root, ["node_id", "consumption_mwh"]), tables.nodes(spark, root))
 
 
 def decommission_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return utilisation.decommission_candidates(clean(spark, root), tables.nodes(spark, root))
+    return utilisation.decommission_candidates(clean(spark, root, ["node_id", "consumption_mwh"]), tables.nodes(spark, root))
 
 
 def anomaly_count(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.anomaly_count(clean(spark, root))
+    return anomalies.anomaly_count(clean(spark, root, ["node_id", "consumption_mwh"]))
 
 
 def region_capacity_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +70,7 @@ def region_capacity_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_readings(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.orphan_readings(clean(spark, root), tables.nodes(spark, root))
+    return dimensions.orphan_readings(clean(spark, root, ["node_id"]), tables.nodes(spark, root))
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -99,17 +108,18 @@ def alert_resolution_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detected_vs_logged_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return alerts.detected_vs_logged(clean(spark, root), tables.alerts(spark, root))
+    return alerts.detected_vs_logged(clean(spark, root, ALERT_INPUTS), tables.alerts(spark, root))
 
 
 def historical_alert_scan(spark: SparkSession, root: str) -> DataFrame:
-    return alerts.detect_alerts(clean(spark, root)).select(
+    return alerts.detect_alerts(clean(spark, root, ALERT_INPUTS)).select(
         "reading_id", "node_id", "reading_timestamp", "outage_flag", "frequency_hz",
         "voltage_kv", "consumption_mwh", "alert_type")
 
 
 def historical_overvoltage_scan(spark: SparkSession, root: str) -> DataFrame:
-    return alerts.overvoltage_windows(clean(spark, root), tables.nodes(spark, root),
+    return alerts.overvoltage_windows(clean(spark, root, ["node_id", "reading_timestamp", "voltage_kv"]),
+                                      tables.nodes(spark, root),
                                       tables.nominal_voltages(spark, root),
                                       time_col="reading_timestamp")
 
@@ -118,60 +128,60 @@ def key_violations(spark: SparkSession, root: str) -> DataFrame:
     return (dedup.key_violations(tables.nodes(spark, root), "grid_nodes", "node_id")
             .unionByName(dedup.key_violations(tables.alerts(spark, root), "alert_history",
                                               "alert_id"))
-            .unionByName(dedup.key_violations(clean(spark, root), "clean_readings",
+            .unionByName(dedup.key_violations(clean(spark, root, []), "clean_readings",
                                               "reading_id")))
 
 
 def outage_episodes(spark: SparkSession, root: str) -> DataFrame:
-    return outages.outage_episodes(clean(spark, root))
+    return outages.outage_episodes(clean(spark, root, OUTAGES))
 
 
 def top_outage_nodes(spark: SparkSession, root: str) -> DataFrame:
-    return outages.top_outage_nodes(outages.outage_episodes(clean(spark, root)),
+    return outages.top_outage_nodes(outages.outage_episodes(clean(spark, root, OUTAGES)),
                                     tables.nodes(spark, root))
 
 
 def rolling_7day_consumption(spark: SparkSession, root: str) -> DataFrame:
-    daily = summaries.daily_node_consumption(clean(spark, root))
+    daily = summaries.daily_node_consumption(clean(spark, root, CONSUMPTION))
     return trends.rolling_daily_consumption(daily, 7)
 
 
 def consumption_surges(spark: SparkSession, root: str) -> DataFrame:
-    daily = summaries.daily_node_consumption(clean(spark, root))
+    daily = summaries.daily_node_consumption(clean(spark, root, CONSUMPTION))
     return trends.consumption_surges(trends.rolling_daily_consumption(daily, 7),
                                      tables.nodes(spark, root))
 
 
 def latest_day_per_node(spark: SparkSession, root: str) -> DataFrame:
-    return trends.latest_day_per_node(summaries.daily_node_consumption(clean(spark, root)))
+    return trends.latest_day_per_node(summaries.daily_node_consumption(clean(spark, root, CONSUMPTION)))
 
 
 def zscore_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.zscore_anomalies(clean(spark, root))
+    return anomalies.zscore_anomalies(clean(spark, root, PLACED_CONSUMPTION))
 
 
 def zscore_anomalies_abs(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.zscore_anomalies_abs(clean(spark, root))
+    return anomalies.zscore_anomalies_abs(clean(spark, root, CONSUMPTION))
 
 
 def anomaly_severity(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.anomaly_severity(clean(spark, root))
+    return anomalies.anomaly_severity(clean(spark, root, PLACED_CONSUMPTION))
 
 
 def demand_spikes(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.demand_spikes(clean(spark, root))
+    return anomalies.demand_spikes(clean(spark, root, PLACED_CONSUMPTION))
 
 
 def top_spikes(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.top_spikes(clean(spark, root))
+    return anomalies.top_spikes(clean(spark, root, CONSUMPTION))
 
 
 def generation_moving_avg(spark: SparkSession, root: str) -> DataFrame:
-    return trends.generation_moving_avg(summaries.daily_region_generation(clean(spark, root)))
+    return trends.generation_moving_avg(summaries.daily_region_generation(clean(spark, root, REGION_GENERATION)))
 
 
 def generation_moving_avg_joined(spark: SparkSession, root: str) -> DataFrame:
-    return trends.generation_moving_avg_joined(clean(spark, root), tables.nodes(spark, root))
+    return trends.generation_moving_avg_joined(clean(spark, root, GENERATION), tables.nodes(spark, root))
 
 
 def stored_clean(spark: SparkSession, root: str, folder: str) -> DataFrame:

@@ -60,7 +60,7 @@ def typed_fields(lines: DataFrame, layout: list[tuple[str, T.DataType]],
         raw = F.get(F.col("_f"), i)
         text = unquote(raw)
         texts.append(F.when(~raw.isin(*null_tokens) & (text != F.lit("")), text).alias(f"_text{i}"))
-    t = f.select("file_name", "line_no",
+    t = f.select("file_name", "line_no", "line",
                  F.inline(F.array(F.struct(F.size("_f").alias("_n"), *texts))))
     typed = []
     for i, (name, dtype) in enumerate(layout):
@@ -74,7 +74,7 @@ def typed_fields(lines: DataFrame, layout: list[tuple[str, T.DataType]],
         else:
             parsed = value
         typed.append(parsed.alias(name))
-    t = t.select("file_name", "line_no", "_n", *[f"_text{i}" for i in range(len(layout))], *typed)
+    t = t.select("file_name", "line_no", "line", "_n", *[f"_text{i}" for i in range(len(layout))], *typed)
     problems = [F.when(F.col("_n") != len(layout),
                        F.concat(F.lit(f"expected {len(layout)} fields, found "),
                                 F.col("_n").cast("string")))]
@@ -83,7 +83,7 @@ def typed_fields(lines: DataFrame, layout: list[tuple[str, T.DataType]],
         if name in required:
             problems.append(F.when(text.isNull(), F.lit(f"missing {name}")))
         problems.append(F.when(text.isNotNull() & F.col(name).isNull(), F.lit(f"bad {name}")))
-    return t.select("file_name", "line_no", *[name for name, _ in layout],
+    return t.select("file_name", "line_no", "line", *[name for name, _ in layout],
                     F.coalesce(*problems).alias("reason"))
 
 
@@ -99,14 +99,12 @@ def reading_lines(lines: DataFrame) -> DataFrame:
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).drop("reason")
+    return parsed.where(F.col("reason").isNull()).drop("line", "reason")
 
 
-def rejected_lines(parsed: DataFrame, lines: DataFrame) -> DataFrame:
+def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Rejected lines with file, line number, text and reason (a quarantine table)."""
-    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
-    return bad.join(lines, ["file_name", "line_no"], "inner").select(
-        "file_name", "line_no", "line", "reason")
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
 def batch_reading_lines(lines: DataFrame, layout: list[str] | None = None,

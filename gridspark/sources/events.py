@@ -10,9 +10,8 @@ from gridspark import schemas
 from gridspark.functions import lenient_flag, plain_number
 from gridspark.functions.columns import EVENT_TIMESTAMP_PATTERN, parse_utc_timestamp
 
-# Exact decimal type measures are decoded into before aggregation: six places cover
-# every sensor value, and 18 digits keep the arithmetic on fast 64-bit decimals.
-DECODED_MEASURE_TYPE = "decimal(18,6)"
+# Exact decimal type measures are decoded into before comparisons and aggregation.
+DECODED_MEASURE_TYPE = "decimal(38,12)"
 
 
 def read_event_log_stream(spark: SparkSession, root: str, table: str = "grid_events",
@@ -27,7 +26,12 @@ def read_event_log_stream(spark: SparkSession, root: str, table: str = "grid_eve
 
 def _parsed(log: DataFrame) -> DataFrame:
     body = F.from_json("body", schemas.EVENT_BODY_SCHEMA)
-    return log.withColumn("_valid", F.json_object_keys("body").isNotNull()).withColumn("_b", body)
+    # The parser stops after the first value and accepts single quotes; a body is one strict
+    # JSON object if it is also the only element of the array around it.
+    alone = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    valid = (F.json_object_keys("body").isNotNull() & F.coalesce(alone, F.lit(False))
+             & F.try_parse_json("body").isNotNull())
+    return log.withColumn("_valid", valid).withColumn("_b", body)
 
 
 def _measure(name: str, dtype: str):

@@ -63,7 +63,15 @@ def save_table(df: DataFrame, name: str, path: str, partition_by: list[str] | No
         writer = writer.bucketBy(buckets[0], buckets[1])
         if sort_by:
             writer = writer.sortBy(*sort_by)
-    writer.saveAsTable(name)
+    # Set on the session for this write: a writer option would stay with the table and make
+    # later inserts replace all of it as well.
+    conf, mode = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(mode)
+    conf.set(mode, "static")
+    try:
+        writer.saveAsTable(name)
+    finally:
+        conf.set(mode, before)
 
 
 def landed_csv_text(landed: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small hand-built inputs for thresholds, NULLs, ties and series edges."""
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -136,7 +137,7 @@ def test_lenient_load_keeps_valid_lines_with_reasons(spark):
     assert valid["R1"].node_id == "NODE1" and valid["R1"].is_peak_demand is True
     assert valid["R2"].consumption_mwh is None and valid["R2"].generation_mwh is None
     assert valid["R1"].reading_timestamp == dt.datetime(2024, 3, 5, 14)
-    rejected = csv_lines.rejected_lines(parsed, _lines(spark)).count()
+    rejected = csv_lines.rejected_lines(parsed).count()
     assert rejected == len(CSV_LINES) - 1 - 2
 
 
@@ -260,13 +261,60 @@ def test_exact_ratio_matches_decimal_half_up(spark):
         assert q == want, (n, d, q, want)
 
 
-def test_dedup_without_tie_resolution_prunes_the_scan(spark, sf001):
-    from gridspark.sources import tables
-    landed = tables.readings(spark, sf001)
-    loose = dedup.clean_readings(landed, resolve_ties=False).select("reading_id", "region")
-    plan = loose._jdf.queryExecution().executedPlan().toString()
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "consumption_mwh" not in scan and "region" in scan
-    assert loose.count() == landed.select("reading_id").distinct().count()
-    strict = dedup.clean_readings(landed).select("reading_id", "region")
-    assert sorted(map(tuple, loose.collect())) == sorted(map(tuple, strict.collect()))
+@pytest.mark.parametrize("report,unread", [
+    ("daily_node_consumption", ["generation_mwh", "region", "voltage_kv"]),
+    ("outage_episodes", ["consumption_mwh", "region"]),
+    ("orphan_readings", ["reading_timestamp", "consumption_mwh"]),
+])
+def test_reports_scan_only_what_they_read(spark, sf001, report, unread):
+    from gridspark.plans import warehouse
+    plan = getattr(warehouse, report)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "power_readings" in line and "FileScan parquet" in line]
+    assert scans and not any(column in scan.split("Batched")[0] for scan in scans for column in unread)
+
+
+def test_event_numbers_keep_their_value_and_bodies_are_strict_json(spark):
+    def body(reading, **values):
+        return json.dumps({"reading_id": reading, "node_id": "N1", "timestamp": "2025-01-06T00:00:00Z", **values})
+
+    # Bodies C to E are deliberately broken for this test.
+    bodies = [body("A", consumption_mwh="1234567890123.5", generation_mwh="0.0000004", frequency_hz="50.2000001"),
+              body("B", frequency_hz="50.2", consumption_mwh="NaN"), body("C") + " trailing",
+              "{'reading_id':'D'}", body("E")[:-3], "[]"]
+    log = spark.createDataFrame([(i, 0, T0, "N1", b) for i, b in enumerate(bodies)], schemas.EVENT_LOG_SCHEMA)
+    rows = {r.reading_id: r for r in events.decode_events(log, "double").collect()}
+    assert set(rows) == {"A", "B"} and rows["B"].consumption_mwh is None
+    assert (rows["A"].consumption_mwh, rows["A"].generation_mwh) == (1234567890123.5, 0.0000004)
+    assert {r.seq_no for r in events.undecodable_events(log).collect()} == {2, 3, 4, 5}
+    assert [r.reading_id for r in alerts.detect_alerts(events.decode_events(log)).collect()] == ["A"]
+
+
+def test_broken_quotes_reject_a_line(spark):
+    from gridspark.functions import split_csv_fields
+    # Lines with broken quotes are made up for this test.
+    lines = ['a,"b,""c""",', '"12.5', 'N"1x,2', '"a"b,c', '', '"' + "x" * 1_000_000 + '",1']
+    got = [r.f for r in spark.createDataFrame([(x,) for x in lines], "line string").select(split_csv_fields("line").alias("f")).collect()]
+    assert got[:5] == [["a", '"b,""c"""', ""], [], [], [], [""]] and len(got[5]) == 2
+    from gridspark.functions import parse_utc_timestamp
+    stamps = spark.createDataFrame([("2024-03-05T14:00:00Z",), ("2024-03-05 14:00:00",), ("2024-03-05T14:00:00.5Z",),
+                                    ("2024-03-05T14:00:00.123456Z",)], "t string")
+    assert [r.p is not None for r in stamps.select(parse_utc_timestamp("t").alias("p")).collect()] == [True, True, False, False]
+
+
+def test_saving_a_table_again_leaves_no_old_partitions(spark, tmp_path):
+    from gridspark.sources import sinks
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "v int, day string")
+    sinks.save_table(rows, "saved_twice", f"{tmp_path}/t", partition_by=["day"])
+    sinks.save_table(rows.where("v = 1"), "saved_twice", f"{tmp_path}/t", partition_by=["day"])
+    assert [r.v for r in spark.table("saved_twice").collect()] == [1]
+
+
+def test_a_corrected_timestamp_moves_a_reading_out_of_the_dateless_partition(spark, tmp_path):
+    from gridspark.plans import refresh
+    reading = clean_rows(spark, [5]).withColumn("event_time", F.lit(T0)).select(*schemas.LANDED_COLUMNS)
+    dateless = reading.withColumn("reading_timestamp", F.lit(None).cast("timestamp"))
+    refresh.build_hourly_store(spark, dateless, "dated_clean", "dated_hourly", str(tmp_path))
+    later = reading.withColumn("event_time", F.lit(T0 + dt.timedelta(days=1)))
+    refresh.refresh_hourly_store(spark, later, "dated_clean", "dated_hourly")
+    assert [r.reading_timestamp for r in spark.table("dated_clean").collect()] == [T0]
+    assert [r.hour_bucket for r in spark.table("dated_hourly").collect()] == [T0]
