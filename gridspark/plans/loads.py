@@ -8,6 +8,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridspark import schemas
 from gridspark.functions import utc_date
@@ -71,6 +72,28 @@ def load_readings_strict(spark: SparkSession, lines: DataFrame, target: str,
     return spark.read.parquet(target).select(*READING_LOAD_COLUMNS)
 
 
+def load_csv_folder(spark: SparkSession, path: str, schema: StructType, key: str, output: str) -> DataFrame:
+    """Load the CSV files under ``path`` into a typed table at ``output``, skipping and
+    counting invalid records."""
+    records = csv_lines.read_csv_folder(spark, path, schema, key)
+    records.where("reason is null").drop("reason").write.mode("overwrite").parquet(output)
+    loaded = spark.read.schema(schema).parquet(output)
+    log.info("loaded %d records, skipped %d", loaded.count(), records.where("reason is not null").count())
+    return loaded
+
+
+def load_registry_csv(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Load node registry CSV files."""
+    return load_csv_folder(spark, path, schemas.NODE_SCHEMA, "node_id",
+                           output or new_job_folder(spark, "registry_csv_load"))
+
+
+def load_alert_csv(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Load alert log CSV files."""
+    return load_csv_folder(spark, path, schemas.ALERT_SCHEMA, "alert_id",
+                           output or new_job_folder(spark, "alert_csv_load"))
+
+
 def read_landed_csv_strict(spark: SparkSession, path: str) -> DataFrame:
     """Read exported landed CSV files with the fixed landed schema.
 

@@ -40,6 +40,20 @@ NODE_COLUMNS = ["node_id", "node_name", "node_type", "region", "state", "capacit
 ALERT_COLUMNS = ["alert_id", "node_id", "alert_type", "severity", "alert_timestamp",
                  "resolution_timestamp", "is_resolved", "affected_mw", "resolution_action"]
 
+
+
+def _text_table(columns: list[str], **typed: T.DataType) -> T.StructType:
+    """A table whose columns are text except for the ``typed`` ones."""
+    return T.StructType([T.StructField(c, typed.get(c, T.StringType())) for c in columns])
+
+
+NODE_SCHEMA = _text_table(
+    NODE_COLUMNS, capacity_mw=T.DecimalType(10, 2), is_renewable=T.BooleanType(),
+    commission_year=T.IntegerType(), lat=T.DecimalType(9, 6), lon=T.DecimalType(9, 6))
+ALERT_SCHEMA = _text_table(
+    ALERT_COLUMNS, alert_timestamp=T.TimestampType(), resolution_timestamp=T.TimestampType(),
+    is_resolved=T.BooleanType(), affected_mw=T.DecimalType(10, 2))
+
 EVENT_LOG_SCHEMA = T.StructType([
     T.StructField("seq_no", T.LongType()),
     T.StructField("partition_id", T.IntegerType()),

@@ -9,7 +9,7 @@ query reads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,39 @@ def _field(i: int) -> Column:
     return unquote(F.get(F.col("_f"), i))
 
 
+def typed_value(text: Column, dtype: T.DataType) -> Column:
+    """``text`` converted to ``dtype``, or NULL where it does not convert."""
+    if isinstance(dtype, T.TimestampType):
+        return parse_utc_timestamp(text)
+    if isinstance(dtype, T.DecimalType):
+        return F.when(plain_number(text), text.try_cast(dtype))
+    if isinstance(dtype, T.IntegerType):
+        return F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast(dtype))
+    if isinstance(dtype, T.BooleanType):
+        return strict_flag(text)
+    return text
+
+
+def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
+    """Typed records of the CSV files under ``path`` and a rejection ``reason`` each.
+
+    Every file starts with a header line; quoted text may hold commas, quotes and line
+    breaks.  Empty fields, NULL and null load as NULL.  A record is valid if it has as many
+    fields as ``schema``, its ``key`` is not NULL and every other text converts.
+    """
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema]).add("_malformed", "string")
+    raw = (spark.read.schema(texts).option("header", True).option("multiLine", True)
+           .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", "_malformed").csv(path))
+    clean = {f.name: F.when(~F.col(f.name).isin(*NULL_TOKENS), F.col(f.name)) for f in schema}
+    problems = [F.when(F.col("_malformed").isNotNull(), F.lit(f"expected {len(schema)} fields")),
+                F.when(clean[key].isNull(), F.lit(f"missing {key}"))]
+    problems += [F.when(clean[f.name].isNotNull() & typed_value(clean[f.name], f.dataType).isNull(),
+                        F.lit(f"bad {f.name}")) for f in schema]
+    return raw.select(*[typed_value(clean[f.name], f.dataType).alias(f.name) for f in schema],
+                      F.coalesce(*problems).alias("reason"))
+
+
 def typed_fields(lines: DataFrame, layout: list[tuple[str, T.DataType]],
                  required: tuple[str, ...] = (), null_tokens=NULL_TOKENS) -> DataFrame:
     """Parse each line into the typed columns of ``layout`` and a rejection ``reason``.
@@ -64,16 +97,7 @@ def typed_fields(lines: DataFrame, layout: list[tuple[str, T.DataType]],
                  F.inline(F.array(F.struct(F.size("_f").alias("_n"), *texts))))
     typed = []
     for i, (name, dtype) in enumerate(layout):
-        value = F.col(f"_text{i}")
-        if isinstance(dtype, T.TimestampType):
-            parsed = parse_utc_timestamp(value)
-        elif isinstance(dtype, T.DecimalType):
-            parsed = F.when(plain_number(value), value.try_cast(dtype))
-        elif isinstance(dtype, T.BooleanType):
-            parsed = strict_flag(value)
-        else:
-            parsed = value
-        typed.append(parsed.alias(name))
+        typed.append(typed_value(F.col(f"_text{i}"), dtype).alias(name))
     t = t.select("file_name", "line_no", "line", "_n", *[f"_text{i}" for i in range(len(layout))], *typed)
     problems = [F.when(F.col("_n") != len(layout),
                        F.concat(F.lit(f"expected {len(layout)} fields, found "),
