@@ -318,3 +318,20 @@ def test_a_corrected_timestamp_moves_a_reading_out_of_the_dateless_partition(spa
     refresh.refresh_hourly_store(spark, later, "dated_clean", "dated_hourly")
     assert [r.reading_timestamp for r in spark.table("dated_clean").collect()] == [T0]
     assert [r.hour_bucket for r in spark.table("dated_hourly").collect()] == [T0]
+
+
+def test_preview_shows_stored_rows(spark, sf001):
+    from gridspark.plans import warehouse
+    from gridspark.sources import tables
+    shown = warehouse.table_preview(spark, sf001, n=7)
+    assert shown.count() == 7
+    assert shown.exceptAll(tables.readings(spark, sf001).select(*shown.columns)).count() == 0
+
+
+def test_load_audit_counts_every_stage(spark, sf001):
+    from gridspark.plans import warehouse
+    from gridspark.sources import tables
+    landed = tables.readings(spark, sf001)
+    counts = {r[0]: r[1] for r in warehouse.load_audit(spark, sf001).collect()}
+    assert counts["power_readings"] == landed.count()
+    assert counts["clean_readings"] == landed.select("reading_id").distinct().count()
