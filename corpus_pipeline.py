@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from gridspark.llm.decontamination import benchmark_passages
 from gridspark.llm.mixing import mix_sources
-from gridspark.llm.near_duplicates import near_duplicates
+from gridspark.llm.near_duplicates import one_of_each_group
 from gridspark.llm.quality import ACCEPT_FROM, fit_quality, quality_column
 from gridspark.llm.secrets import mask_secrets
-from gridspark.llm.tables import read_table, stored
+from gridspark.llm.tables import read_table, row_key, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
@@ -25,14 +25,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_root: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates."""
-    kept = near_duplicates(docs, shingle_words=3, max_bits=3).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return one_of_each_group(docs, shingle_words=3, max_bits=3)
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
     """Drops documents that contain a benchmark item."""
-    leaked = benchmark_passages(docs, read_table(spark, data_root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti")
+    named = docs.select(row_key().alias("doc_id"), "text")
+    leaked = benchmark_passages(named, read_table(spark, data_root, "benchmark")).select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaked, row_key() == leaked["leaked"], "left_anti")
 
 
 def mask_document_secrets(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
@@ -41,10 +41,14 @@ def mask_document_secrets(spark: SparkSession, docs: DataFrame, data_root: str)
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
-    """The documents that the mix takes; ``passes`` says how many times each is used."""
-    mix = mix_sources(docs).where("taken > 0").select(
-        "doc_id", (F.col("taken") / F.col("size")).cast("int").alias("passes"))
-    return docs.join(mix, "doc_id")
+    """The documents that the mix takes; ``passes`` says how many times each is used.
+
+    Equal rows, id included, are used equally often.  A column ``passes`` of ``docs`` is replaced.
+    """
+    mix = mix_sources(docs.select(row_key().alias("doc_id"), "source", "text")).where("taken > 0")
+    passes = mix.groupBy(F.col("doc_id").alias("taken_key")).agg(
+        F.max(F.col("taken") / F.col("size")).cast("int").alias("passes"))
+    return docs.drop("passes").join(passes, row_key() == passes["taken_key"]).drop(passes["taken_key"])
 
 
 STAGES = [

@@ -1,7 +1,7 @@
 """Documents that contain passages of a benchmark.
 
 Windows as long as a benchmark item are fingerprinted with SimHash.  A multi-index over
-four blocks of 16 bits finds every item whose fingerprint lies within the radius, and the
+eight blocks of 8 bits finds every item whose fingerprint lies within the radius, and the
 exact weighted similarity of the shingles verifies it.  Only windows aligned with a
 shingle that the item shares are looked at: others have similarity zero.
 """
@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -24,9 +23,11 @@ from gridspark.llm.tables import read_table
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 ITEMS_PER_PASS = 2000
-BLOCK_BITS = 16
-BLOCK_RADIUS = 3                       # four blocks: all fingerprints within 15 bits
-RADIUS = 4 * BLOCK_RADIUS + 3
+# Texts of similarity 0.8 differ in some 10 of 64 bits, rarely in more than 20.  Of eight
+# blocks, one then differs in at most two bits.
+RADIUS = 20
+BLOCKS = 8
+BLOCK_RADIUS = RADIUS // BLOCKS
 _FILTER_BITS = 20
 
 
@@ -52,22 +53,15 @@ class BenchmarkIndex:
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         known = np.fromiter(self.offsets, np.uint64, len(self.offsets))
         self.filter[(known >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
-        flips = [sum(1 << b for b in bits) for n in range(BLOCK_RADIUS + 1)
-                 for bits in combinations(range(BLOCK_BITS), n)]
-        self.flips = np.array(flips, np.int64)
-        self.blocks: dict[tuple[int, int], list[int]] = defaultdict(list)
-        for i, value in enumerate(self.prints.tolist()):
-            for block in range(4):
-                self.blocks[block, value >> BLOCK_BITS * block & 0xFFFF].append(i)
+        # Per block and value of its 8 bits, the items that differ there in at most BLOCK_RADIUS.
+        self.near = [[np.flatnonzero(np.bitwise_count(own ^ np.uint64(value)) <= BLOCK_RADIUS).astype(np.int32)
+                      for value in range(256)]
+                     for own in (self.prints >> np.uint64(8 * block) & np.uint64(255) for block in range(BLOCKS))]
 
     def within_radius(self, value: int) -> set[int]:
         """All items whose fingerprint differs from ``value`` in at most RADIUS bits."""
-        found: set[int] = set()
-        for block in range(4):
-            own = value >> BLOCK_BITS * block & 0xFFFF
-            for key in (self.flips ^ own).tolist():
-                found.update(self.blocks.get((block, key), ()))
-        return {i for i in found if (int(self.prints[i]) ^ value).bit_count() <= RADIUS}
+        found = np.concatenate([self.near[block][value >> 8 * block & 255] for block in range(BLOCKS)])
+        return set(found[np.bitwise_count(self.prints[found] ^ np.uint64(value)) <= RADIUS].tolist())
 
     def matches(self, text: str | None) -> dict[int, tuple[float, int, int]]:
         """Per item found in ``text``: best similarity and the window's first and last shingle."""

@@ -8,7 +8,6 @@ choice of bands and their counts finds these pairs; the exact distance decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -18,20 +17,21 @@ from pyspark.sql import functions as F
 
 from gridspark.llm.components import connected_components
 from gridspark.llm.shingles import shingle_hashes, simhash
-from gridspark.llm.tables import read_table, stored
+from gridspark.llm.tables import read_table, row_key, stored
 
 BLOCK = 8192              # fingerprints of one cell that are compared with each other in one task
 ROWS_PER_TASK = 400_000
 SMALL_CELL = 8
+NO_ID = 1 << 62             # component names from here on stand for documents without ids
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and the SimHash ``fp`` (signed 64 bits) of every document."""
-    def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [simhash(shingle_hashes(text, shingle_words)) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": np.array(found, np.uint64).view(np.int64)})
-    return docs.select("doc_id", "text").mapInPandas(of, "doc_id long, fp long")
+def fingerprints(docs: DataFrame, shingle_words: int, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns ``carry`` and the SimHash ``fp`` (signed 64 bits) of every document."""
+    @F.pandas_udf("long")
+    def fingerprint(texts: pd.Series) -> pd.Series:
+        found = [simhash(shingle_hashes(text, shingle_words)) for text in texts]
+        return pd.Series(np.array(found, np.uint64).view(np.int64))
+    return docs.select("doc_id", *carry, fingerprint("text").alias("fp"))
 
 
 def band_masks(bands: int) -> list[int]:
@@ -117,20 +117,40 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
             .groupBy("task").applyInPandas(compare, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (hex) and ``component_id`` for every document.
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (hex), ``component_id`` and the columns ``carry`` for every document.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked, and a
     component is named by its smallest ``doc_id``.  Null and empty texts have fingerprint
     zero and are linked like any other.  Equal fingerprints are one node of the search, so
-    copies are never compared with each other.
+    copies are never compared with each other.  Rows with one id are one document, and linked.
+    A component whose documents all lack an id is named by a number from 2**62 on, made from
+    a fingerprint.
     """
-    marked = stored(fingerprints(docs, shingle_words), "fingerprints")
-    prints = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
+    marked = stored(fingerprints(docs, shingle_words, carry), "fingerprints")
+    made_up = F.col("fp").bitwiseAND(F.lit(NO_ID - 1)).bitwiseOR(F.lit(NO_ID))
+    prints = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("lowest"))
+                    .select("fp", F.coalesce("lowest", made_up).alias("node")), "distinct-fingerprints")
     components = connected_components(links(prints, max_bits))
     named = prints.join(components, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
     return marked.join(named, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", *carry)
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """``docs`` with one row of each near-duplicate component, that with the smallest id.
+
+    Rows without an id stay only where no other row of their component has one.
+    """
+    # Groups are built on row keys, so that different texts under one id stay apart.
+    named = docs.select(row_key().alias("doc_id"), "text", F.col("doc_id").alias("own_id"))
+    first = F.min(F.struct(F.col("own_id").isNull(), "own_id", "doc_id"))["doc_id"]
+    kept = (near_duplicates(named, shingle_words, max_bits, carry=("own_id",))
+            .groupBy("component_id").agg(first.alias("_kept")))
+    # Equal rows share a key, so the join alone would keep all of them.
+    return (docs.withColumn("_kept", row_key()).join(kept.select("_kept"), "_kept", "left_semi")
+            .dropDuplicates(["_kept"]).drop("_kept"))
 
 
 def document_copies(spark: SparkSession, data_root: str) -> DataFrame:

@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm.tables import read_table, stored
+from gridspark.llm.tables import read_table, row_key, stored
 
 LENGTH = 200
 ANCHOR = 32
@@ -148,18 +148,18 @@ def with_context(docs: DataFrame, runs: DataFrame) -> DataFrame:
                           data[r["first"]:r["first"] + r["count"] + LENGTH - 1]) for r in found]
             yield pd.DataFrame(rows, columns=["doc_id", "first", "count", "lead", "weight", "context"])
 
-    per_document = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "count", "lead", "weight")).alias("runs"))
+    per_document = runs.groupBy("doc_id").agg(F.collect_set(F.struct("first", "count", "lead", "weight")).alias("runs"))
     return packed_texts(docs).join(per_document, "doc_id").mapInPandas(
         cut, "doc_id long, first int, count int, lead int, weight int, context binary")
 
 
-def packed_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and compressed text, which halves what joins on documents shuffle."""
+def packed_texts(docs: DataFrame, *others: str) -> DataFrame:
+    """``doc_id``, compressed text, which halves what joins on documents shuffle, and ``others``."""
     @F.pandas_udf("binary")
     def pack(texts: pd.Series) -> pd.Series:
         compress = zstandard.ZstdCompressor(level=3).compress
         return texts.map(lambda text: compress((text or "").encode()))
-    return docs.select("doc_id", pack("text").alias("packed"))
+    return docs.select("doc_id", pack("text").alias("packed"), *others)
 
 
 def finer_runs(runs: DataFrame, block: int) -> DataFrame:
@@ -222,13 +222,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed spans),
     ``kept_sha256`` and ``kept`` (the remaining bytes) per document.  Texts are judged as
     they came in, as UTF-8 bytes; strings do not reach across documents.  Null texts are
-    empty, and texts under 200 bytes stay whole.  A document id stands for one row.
+    empty, and texts under 200 bytes stay whole.  Repeated rows are copies of each other, and
+    ids may be null or stand for several texts.
     """
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
-            for doc_id, packed, runs in batch.itertuples(index=False):
+            for packed, doc_id, runs in batch.itertuples(index=False):
                 data, removed, spans = unpack(packed), 0, 0
                 kept = data
                 if runs is not None and len(runs):
@@ -239,8 +240,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 rows.append((doc_id, len(data), removed, spans, hashlib.sha256(kept).hexdigest(), kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    per_document = repeated_runs(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
-    return packed_texts(docs).join(per_document, "doc_id", "left").mapInPandas(
+    # Inside, a document goes by its row key.  Equal rows find the same runs; a set holds them once.
+    named = docs.select(row_key().alias("doc_id"), "text", F.col("doc_id").alias("own_id"))
+    per_document = repeated_runs(named).groupBy("doc_id").agg(F.collect_set(F.struct("first", "count")).alias("runs"))
+    return packed_texts(named, "own_id").join(per_document, "doc_id", "left").drop("doc_id").mapInPandas(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridspark.session import new_job_folder
 
@@ -16,6 +17,11 @@ def read_table(spark: SparkSession, data_root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_root}/{name}.parquet")
 
 
+def row_key() -> Column:
+    """Names a document by its id and text, since ids may be null or repeated.  Equal rows share it."""
+    return F.xxhash64("doc_id", "text")
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """``frame`` written once to the shared folder and read back.
 

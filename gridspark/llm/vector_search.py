@@ -77,18 +77,19 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best vectors.
 
-    Both frames have ``vec_id`` and ``embedding``.  Vectors that are null, empty, or hold a
-    null or non-finite component take no part; vectors of different length never meet.
+    Both frames have ``vec_id`` and ``embedding``.  Vectors that are null, empty, without an
+    id, or hold a null or non-finite component take no part; vectors of different length never
+    meet.  A repeated query is asked once; repeated vectors are found as often as they occur.
     Fewer than ``k`` others give fewer rows.  Every block of queries meets every block of
     vectors once, and only the ``k`` best of a block leave its task.
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
 
     def clean(frame: DataFrame) -> DataFrame:
-        return (frame.where(F.col("embedding").isNotNull()).where((F.size("embedding") > 0) & usable)
+        return (frame.where("vec_id is not null and embedding is not null").where((F.size("embedding") > 0) & usable)
                 .select("vec_id", "embedding", F.size("embedding").alias("width")))
 
-    rows, asked = clean(vectors), clean(queries)
+    rows, asked = clean(vectors), clean(queries).distinct()
     row_blocks = max(1, -(-rows.count() // CANDIDATE_BLOCK))
     query_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     sample = rows.orderBy(F.xxhash64("vec_id")).limit(ROTATION_SAMPLE).toPandas()

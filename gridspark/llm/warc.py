@@ -36,8 +36,8 @@ RECORD_SCHEMA = ("page_id long, url string, payload binary, payload_bytes long,
                  "record_type string, refers_to long")
 
 
-def encode_record(page_id: int, url: str | None, payload: bytes, digest: str, size: int,
-                  refers_to: int | None, date: str) -> bytes:
+def encode_record(page_id: str, url: str | None, payload: bytes, digest: str, size: int,
+                  refers_to: str | None, date: str) -> bytes:
     """One gzip member.  A revisit keeps the HTTP header of the full payload, not the payload."""
     revisit = refers_to is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
@@ -61,12 +61,25 @@ def decode_record(data: bytes) -> tuple[dict[str, str], int, bytes]:
     return fields, int(re.search(rb"Content-Length: (\d+)", http)[1]), payload
 
 
+def _page_id(record_id: str) -> int | None:
+    """The page id in a record id, null for a page without one."""
+    number = record_id[len("<urn:page:"):-1]
+    return int(number) if number else None
+
+
+def _frame(rows: list[tuple], schema: str) -> pd.DataFrame:
+    """Rows under the names of ``schema``; whole numbers stay exact beside nulls."""
+    types = dict(field.split() for field in schema.split(", "))
+    return (pd.DataFrame(rows, columns=list(types), dtype=object)
+            .astype({name: "Int64" for name, kind in types.items() if kind == "long"}))
+
+
 def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:00Z") -> DataFrame:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``); returns the index.
 
     Of pages with equal payloads of at least 1000 bytes the largest ``page_id`` holds the
-    payload and the others refer to it.  A null page has an empty payload, a null URL an
-    empty one.  A repeated task writes a new file; only files in the index count.
+    payload and the others refer to it; where none has an id, all hold it.  A null page has an
+    empty payload, a null URL an empty one.  A repeated task writes a new file; only files in the index count.
     """
     marked = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn(
         "digest", F.sha1(F.encode("html", "utf-8")))
@@ -83,16 +96,19 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
                 rows = []
                 for page_id, url, html, digest, original in batch.itertuples(index=False):
                     payload = html.encode()
-                    revisit = not pd.isna(original) and int(original) != page_id
+                    revisit = original is not None and original != page_id
                     record = encode_record(page_id, url, payload, digest, len(payload),
-                                           int(original) if revisit else None, date)
+                                           original if revisit else None, date)
                     out.write(record)
-                    rows.append((page_id, url, digest, "revisit" if revisit else "response", name,
+                    rows.append((int(page_id) if page_id else None, url, digest, "revisit" if revisit else "response", name,
                                  offset, len(record)))
                     offset += len(record)
-                yield pd.DataFrame(rows, columns=[f.split()[0] for f in INDEX_SCHEMA.split(", ")])
+                yield _frame(rows, INDEX_SCHEMA)
 
-    return stored(marked.join(originals, "digest", "left").select("page_id", "url", "html", "digest", "original")
+    # Ids travel as text: pandas would turn numbers with nulls among them into floats.
+    return stored(marked.join(originals, "digest", "left")
+                  .select(F.coalesce(F.col("page_id").cast("string"), F.lit("")), "url", "html", "digest",
+                          F.col("original").cast("string"))
                   .mapInPandas(write, INDEX_SCHEMA), "warc-index")
 
 
@@ -119,13 +135,12 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         fields, size, payload = decode_record(data[offset - start:offset - start + length])
                         revisit = fields["WARC-Type"] == "revisit"
                         rows.append((
-                            int(fields["WARC-Record-ID"][len("<urn:page:"):-1]), fields["WARC-Target-URI"],
+                            _page_id(fields["WARC-Record-ID"]), fields["WARC-Target-URI"],
                             None if revisit else payload, size if revisit else len(payload),
                             fields["WARC-Payload-Digest"][len("sha1:"):] if revisit
                             else hashlib.sha1(payload).hexdigest(), fields["WARC-Type"],
-                            int(fields["WARC-Refers-To"][len("<urn:page:"):-1]) if revisit else None))
-            out = pd.DataFrame(rows, columns=[f.split()[0] for f in RECORD_SCHEMA.split(", ")])
-            yield out.astype({"refers_to": "Int64"})
+                            _page_id(fields["WARC-Refers-To"]) if revisit else None))
+            yield _frame(rows, RECORD_SCHEMA)
 
     total = index.agg(F.sum("length")).first()[0] or 0
     tasks = max(8, total // TASK_BYTES)

@@ -106,3 +106,17 @@ def test_near_duplicates_link_copies_and_empty_texts(spark):
         documents(spark, ["a b c d", "something else entirely here", "A  b c\nd", None, ""])).collect()}
     assert got[0] == got[2] and got[0][1] == 0 and got[1][1] == 1
     assert got[3] == got[4] == ("0" * 16, 3)
+
+
+def test_rows_without_or_with_repeated_ids(spark):
+    """Equal rows, several texts under one id, and rows without an id."""
+    long = made_up_texts()[20] * 3
+    rows = [(1, long), (1, long), (1, "some short text"), (None, long), (None, None), (None, "only here"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = repeats.remove_repeats(docs).collect()
+    assert (sorted((r.n_bytes, r.n_removed) for r in got)
+            == sorted((len(t or ""), len(t) if t == long else 0) for _, t in rows))
+    kept = {(r.doc_id, r.text) for r in near_duplicates.one_of_each_group(docs).collect()}
+    assert kept == {(1, long), (1, "some short text"), (None, "only here"), (4, None)}
+    named = near_duplicates.near_duplicates(docs).where("doc_id is null").collect()
+    assert {r.component_id for r in named} >= {1, 4} and all(r.component_id is not None for r in named)

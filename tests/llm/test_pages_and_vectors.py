@@ -51,6 +51,18 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.write_archives(frame.limit(0), f"file://{tmp_path}/none").count() == 0
 
 
+def test_archives_keep_pages_without_an_id(spark, tmp_path):
+    big, other = "<p>" * 500, "<q>" * 500
+    big_id = (1 << 60) + 1                       # a float would lose its last digit
+    pages = spark.createDataFrame([(None, "a", big), (big_id, "b", big), (3, "c", big), (3, "c", big), (None, "d", other),
+                                   (None, "e", other)], "page_id long, url string, html string")
+    folder = f"file://{tmp_path}/archive"
+    got = sorted((r.url, r.page_id, r.record_type, r.refers_to)
+                 for r in warc.read_records(warc.write_archives(pages, folder), folder).collect())
+    assert got == [("a", None, "revisit", big_id), ("b", big_id, "response", None), ("c", 3, "revisit", big_id),
+                   ("c", 3, "revisit", big_id), ("d", None, "response", None), ("e", None, "response", None)]
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 90)
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 20)
@@ -58,11 +70,12 @@ def test_search_equals_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(2)
     vectors = (rng.normal(0, 0.3, (400, 12)) * rng.lognormal(0, 0.8, (400, 1))).astype(np.float32)
     vectors[50:60] = vectors[40]                     # ties
-    odd = [(1000, None), (1001, [1.0, None] * 6), (1002, [float("nan")] * 12), (1003, [1.0] * 3), (1004, [])]
+    odd = [(1000, None), (1001, [1.0, None] * 6), (1002, [float("nan")] * 12), (1003, [1.0] * 3), (1004, []), (None, [1.0] * 12)]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + odd
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumn("width", F.lit("x"))
     got = {}
-    for r in vector_search.nearest(frame, frame.where("vec_id % 4 = 0 or vec_id = 1003")).orderBy("rank").collect():
+    asked = frame.where("vec_id % 4 = 0 or vec_id = 1003")
+    for r in vector_search.nearest(frame, asked.union(asked)).orderBy("rank").collect():
         got.setdefault(r.query_id, []).append((r.vec_id, r.score))
     whole = np.floor(vectors.astype(float) * 256).astype(int)
     for q in range(0, 400, 4):
