@@ -98,11 +98,13 @@ def read_landed_csv_strict(spark: SparkSession, path: str) -> DataFrame:
     """Read exported landed CSV files with the fixed landed schema.
 
     FAILFAST makes the first malformed row abort the read; every column is read and
-    written, so every row is parsed.  An unquoted empty field is NULL.
+    written, so every row is parsed.  An unquoted empty field is NULL, a quoted one is empty
+    text; quoted text may hold line breaks.
     """
     return (spark.read.schema(schemas.LANDED_SCHEMA).option("header", True)
             .option("mode", "FAILFAST").option("quote", '"').option("escape", '"')
-            .option("nullValue", "").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .option("multiLine", True).option("nullValue", "\u0001").option("emptyValue", "")
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .csv(path))
 
 

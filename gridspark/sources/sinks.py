@@ -95,7 +95,14 @@ def landed_csv_text(landed: DataFrame) -> DataFrame:
 
 
 def export_csv(formatted: DataFrame, path: str) -> None:
-    """Write pre-formatted text columns as CSV files with a header line.  Quoting is
-    already applied to the values, so the writer's own quoting is turned off."""
-    (formatted.write.mode("overwrite").option("header", True).option("quote", "\u0000")
-     .option("nullValue", "").option("emptyValue", "").csv(path))
+    """Write pre-formatted text columns as CSV files with a header line each.
+
+    Quoting is already applied to the values, so rows are written as plain text, which
+    keeps commas, quotes and line breaks inside them as they are.
+    """
+    line = F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in formatted.columns])
+    # The lower 33 bits number the rows of a task, and each task writes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    header = F.lit(",".join(formatted.columns) + "\n")
+    (formatted.select(F.when(first, F.concat(header, line)).otherwise(line).alias("value"))
+     .write.mode("overwrite").option("maxRecordsPerFile", 0).text(path))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridspark import schemas
 from gridspark.operators import alerts, anomalies, dedup, outages, trends
-from gridspark.sources import csv_lines, events
+from gridspark.sources import csv_lines, events, sinks
 from gridspark.plans import loads
 
 T0 = dt.datetime(2024, 1, 1)
@@ -229,6 +229,18 @@ def test_landed_csv_reload_fails_on_a_bad_row(spark, tmp_path):
     assert ok.event_time == dt.datetime(2024, 1, 1, 0, 0, 5)
 
 
+def test_landed_csv_keeps_any_text(spark, tmp_path):
+    # Invented region names with everything that CSV treats specially.
+    regions = ["West, North", 'the "old" grid', "two\nlines", "\r\n", "", None, "  spaced ", "back\\slash", '"', ","]
+    empty = dict.fromkeys(schemas.LANDED_COLUMNS)
+    rows = [tuple((empty | {"reading_id": f"R{i}", "region": r}).values()) for i, r in enumerate(regions)]
+    landed = spark.createDataFrame(rows, schemas.LANDED_SCHEMA).repartition(3)
+    sinks.export_csv(sinks.landed_csv_text(landed), str(tmp_path / "export"))
+    back = loads.read_landed_csv_strict(spark, str(tmp_path / "export")).collect()
+    assert {r.reading_id: r.region for r in back} == {f"R{i}": r for i, r in enumerate(regions)}
+    assert len(back) == len(regions)
+
+
 def test_window_size_is_a_parameter(spark):
     nodes = spark.createDataFrame([("N1", "Northeast", "Sub")], "node_id string, region string, node_type string")
     volts = spark.createDataFrame([("Sub", 100.0)], "node_type string, nominal_voltage_kv double")

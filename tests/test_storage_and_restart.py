@@ -174,3 +174,11 @@ def test_late_event_still_alerts_but_misses_its_closed_window(spark, tmp_path):
     counts = {r.window_start: r.reading_count for r in spark.read.parquet(str(tmp_path / "minutes")).collect()}
     assert counts[dt.datetime(2025, 1, 6, 0, 0)] == 1
     assert counts[dt.datetime(2025, 1, 6, 0, 5)] == 1 and counts[dt.datetime(2025, 1, 6, 0, 6)] == 1
+
+
+def test_a_stream_with_a_new_checkpoint_keeps_earlier_alerts(spark, tmp_path):
+    path = str(tmp_path / "alerts")
+    for checkpoint in ("first", "second", "second"):          # the last is a repeated delivery
+        write = monitoring.alert_table_writer(path, "alerts_by_checkpoint", checkpoint)
+        write(spark.createDataFrame([(checkpoint,)], "node_id string"), 0)
+    assert sorted(r.node_id for r in spark.read.parquet(path).collect()) == ["first", "second"]
