@@ -23,7 +23,7 @@ BUCKETS = 1 << 17
 NGRAM_BYTES = (4, 5, 6)
 PIECE_BYTES = 1 << 20
 MIN_STEPS = 400            # small samples are gone through more often
-COMMON_SHARE = 0.02       # of the sampled documents must hold an n-gram for it to get a vector
+PENALTY = 0.015            # for the length of each n-gram's vector, per pass over the sample
 
 
 def _ngram_buckets(data: np.ndarray) -> np.ndarray:
@@ -75,8 +75,10 @@ def fit(texts: list[str], labels: list[int], dim: int = 4, epochs: int = 8,
         rate: float = 5.0, batch: int = 64, seed: int = 7) -> SubwordModel:
     """Train n-gram vectors and the softmax over their average jointly (Adagrad).
 
-    N-grams of few sampled documents keep a zero vector: they would only fit noise.  With no labelled
-    texts, or one class only, every score is that class's share.
+    Every n-gram can get a vector, however few documents hold it.  A penalty on the length of each
+    vector holds back noise: a vector stays zero unless its documents agree on a label.  The penalty
+    per pass is fixed, so what a few documents teach does not fade as the sample grows.  With no
+    labelled texts, or one class only, every score is that class's share.
     """
     y = np.asarray(labels, np.int64)
     share = (y.sum() + 0.5) / (len(y) + 1)
@@ -86,16 +88,14 @@ def fit(texts: list[str], labels: list[int], dim: int = 4, epochs: int = 8,
     bags = []
     for text in texts:
         found, counts = np.unique(np.concatenate(list(subwords(text))), return_counts=True)
-        bags.append((found, counts / max(counts.sum(), 1)))
-    spread = np.bincount(np.concatenate([found for found, _ in bags]), minlength=BUCKETS)
-    common = spread >= max(3, COMMON_SHARE * len(bags))
-    bags = [(found[common[found]], part[common[found]]) for found, part in bags]
+        bags.append((found.astype(np.int32), (counts / max(counts.sum(), 1)).astype(np.float32)))
     rng = np.random.default_rng(seed)
-    vectors = rng.normal(0, 0.01, (BUCKETS, dim)).astype(np.float32) * common[:, None]
+    vectors = rng.normal(0, 0.01, (BUCKETS, dim)).astype(np.float32)
     softmax = rng.normal(0, 1, (dim, 2)).astype(np.float32)
     bias = np.array([-prior / 2, prior / 2], np.float32)
     seen_v, seen_s, seen_b = np.full(BUCKETS, 1e-8, np.float32), np.full((dim, 2), 1e-8), np.full(2, 1e-8)
     epochs = max(epochs, MIN_STEPS * batch // len(bags))
+    penalty = PENALTY / -(-len(bags) // batch)
     for epoch in range(epochs):
         order = rng.permutation(len(bags))
         step = rate * (1 - epoch / epochs)
@@ -114,7 +114,10 @@ def fit(texts: list[str], labels: list[int], dim: int = 4, epochs: int = 8,
             to_mean = error @ softmax.T
             change = np.stack([np.bincount(at, part * to_mean[doc, k], BUCKETS) for k in range(dim)], 1)
             seen_v += (change ** 2).mean(1)
-            vectors -= (step * change / np.sqrt(seen_v)[:, None]).astype(np.float32)
+            pace = step / np.sqrt(seen_v)
+            vectors -= (pace[:, None] * change).astype(np.float32)
+            length = np.sqrt((vectors ** 2).sum(1)) + 1e-12
+            vectors *= np.maximum(0, 1 - penalty * pace / length)[:, None].astype(np.float32)
             for value, slope, seen in ((softmax, mean.T @ error, seen_s), (bias, error.sum(0), seen_b)):
                 seen += slope ** 2
                 value -= 0.1 * step * slope / np.sqrt(seen)
