@@ -2,14 +2,17 @@
 
 Three patterns find assigned credentials, access keys and long hex strings.  The novelty
 scan then looks at long tokens close to a sensitive word: a token is compressed after its
-surrounding text, with a dictionary of common identifiers, and reported when nearly all
-of its characters cost new bytes.  Identifiers and prose compress away; keys do not.
+surrounding text, with a dictionary of common identifiers, and reported when it costs nearly
+a byte per character or nearly as much as random characters in its place.  The latter counts for
+long tokens, whose characters even random strings share cheaply.  Identifiers and prose compress
+away; keys do not.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,7 +33,7 @@ _SENSITIVE = re.compile(r"(?:key|token|secret|passw|passphrase|auth|credential|b
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=~.-]{16,}")
 CONTEXT_CHARS = 160
 REACH_CHARS = 64
-NOVEL_BYTES_PER_CHAR = 0.9
+NOVEL_SHARE = 0.9          # of a byte per character, or of what random characters cost
 
 # Words that code and configuration repeat around credentials; they prime the compressor.
 IDENTIFIERS = """access account address api application archive array authorization available
@@ -64,6 +67,16 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def random_like(token: str) -> str:
+    """Random characters, as many as in ``token`` and from the same alphabets; the same on every call."""
+    kinds = [string.digits, "abcdef" if re.fullmatch("[^g-z]*", token) else string.ascii_lowercase,
+             "ABCDEF" if re.fullmatch("[^G-Z]*", token) else string.ascii_uppercase]
+    used = set(token)
+    alphabet = "".join(kind for kind in kinds if used & set(kind)) + "".join(sorted(used & set("+/_=~.-")))
+    table = (alphabet * 256)[:256].encode()
+    return hashlib.shake_256().digest(len(token)).translate(table).decode()
+
+
 class NoveltyScan:
     """Finds incompressible tokens near sensitive words."""
 
@@ -76,6 +89,12 @@ class NoveltyScan:
         around = (before + after).lower().encode()
         return len(self._compress(around + token.lower().encode())) - len(self._compress(around))
 
+    def is_novel(self, before: str, token: str, after: str) -> bool:
+        """Whether ``token`` compresses no better than a random string of its length would."""
+        cost = self.marginal_bytes(before, token, after)
+        return (cost >= NOVEL_SHARE * len(token)
+                or cost >= NOVEL_SHARE * self.marginal_bytes(before, random_like(token), after))
+
     def spans(self, text: str, covered: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """Novel tokens that overlap no span of ``covered``."""
         found, past = [], 0
@@ -87,10 +106,11 @@ class NoveltyScan:
                 past = m.end()
                 if any(start < m.end() and m.start() < end for start, _, end in covered):
                     continue
-                cost = self.marginal_bytes(text[max(0, m.start() - CONTEXT_CHARS):m.start()], m[0],
-                                           text[m.end():m.end() + CONTEXT_CHARS])
-                if cost >= NOVEL_BYTES_PER_CHAR * len(m[0]) and re.search(r"\d", m[0]):
+                if re.search(r"\d", m[0]) and self.is_novel(
+                        text[max(0, m.start() - CONTEXT_CHARS):m.start()], m[0],
+                        text[m.end():m.end() + CONTEXT_CHARS]):
                     found.append((m.start(), 3, m.end()))
+                    last = m.end() + REACH_CHARS       # a long key may go on in the next line
         return found
 
 
