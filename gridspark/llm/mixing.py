@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from gridspark.llm.tables import read_table, stored
 
 MAX_PASSES = 3
-EXACT_BUDGET = 4096
+EXACT_BUDGET = 4096        # words that the knapsack fills at least
+KNAPSACK_BITS = 1 << 31    # 256 MB for all its sums, when it is enlarged
 HASH_BINS = 1024
 
 
@@ -43,45 +44,66 @@ def word_targets(sizes: list[int], weights: list[float], max_passes: int = MAX_P
     return targets
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words come close to ``budget``.
+def _filled(lengths: np.ndarray, counts: np.ndarray, taken: np.ndarray, left: int, exact: int) -> tuple[np.ndarray, int]:
+    """``taken`` with documents of up to ``left`` more words, and the words still missing.
 
-    First an equal part of every length, then the longest that still fit, until at most
-    EXACT_BUDGET words are left; those are filled by a bounded knapsack, whose reachable
-    sums are the bits of an integer.  The sum never exceeds the budget.
+    The longest documents that fit go first, until at most ``exact`` words are left; those are
+    filled by a bounded knapsack, whose reachable sums are the bits of an integer.  ``exact`` is
+    at least twice the greatest length, so the knapsack always gets all that is left.
     """
-    total = int((lengths * counts).sum())
-    if budget >= total:
-        return counts.copy()
-    taken = (counts * (budget / total)).astype(np.int64)
-    left = budget - int((lengths * taken).sum())
+    taken = taken.copy()
     order = np.argsort(-lengths)
     for i in order:
-        if left <= EXACT_BUDGET:
+        if left <= exact:
             break
-        more = int(min(counts[i] - taken[i], (left - EXACT_BUDGET // 2) // lengths[i]))
+        more = int(min(counts[i] - taken[i], (left - exact // 2) // lengths[i]))
         if more > 0:
             taken[i] += more
             left -= more * int(lengths[i])
-    sums, steps, full = 1, [], (1 << (max(min(left, EXACT_BUDGET), 0) + 1)) - 1
-    top = full.bit_length() - 1
+    sums, steps, full = 1, [], (1 << left + 1) - 1
     for i in order[::-1]:
         size, free = int(lengths[i]), int(counts[i] - taken[i])
-        if size > top or sums >> top & 1:
+        if size > left or sums >> left & 1:
             break
         power = 1
         while free > 0:                       # a count in binary parts: 1, 2, 4, ... documents
             part = min(power, free)
-            if part * size <= top:
-                steps.append((i, part, sums))
-                sums |= sums << part * size & full
+            if part * size <= left:
+                more = sums | sums << part * size & full
+                if more != sums:
+                    steps.append((i, part, sums))
+                    sums = more
             free -= part
             power *= 2
-    at = sums.bit_length() - 1
+    best = at = sums.bit_length() - 1
     for i, part, before in reversed(steps):
         if not before >> at & 1:
             taken[i] += part
             at -= part * int(lengths[i])
+    return taken, left - best
+
+
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each length to take so that their words come close to ``budget``.
+
+    First an equal part of every length, then what ``_filled`` finds for the rest.  While words
+    are missing that the lengths could still make up, its knapsack gets a larger share of the
+    rest, up to all of it or what KNAPSACK_BITS allow.  The sum never exceeds the budget.
+    """
+    total = int((lengths * counts).sum())
+    if budget >= total:
+        return counts.copy()
+    part = (counts * (budget / total)).astype(np.int64)
+    left = budget - int((lengths * part).sum())
+    step = int(np.gcd.reduce(lengths))        # all sums are multiples of it
+    most = KNAPSACK_BITS // int(np.ceil(np.log2(counts + 1)).sum())
+    exact = max(EXACT_BUDGET, 2 * int(lengths.max()))
+    taken, missing = _filled(lengths, counts, part, left, exact)
+    while missing >= step and exact < min(left, most):
+        exact = min(4 * exact, most)
+        other, short = _filled(lengths, counts, part, left, exact)
+        if short < missing:
+            taken, missing = other, short
     return taken
 
 
