@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm.tables import read_table
+from gridspark.llm.tables import read_table, stored
 
 # (rule, verdict): host, then path prefix.
 RULES = (
@@ -27,6 +27,7 @@ RULES = (
 FEATURES = ("length", "depth", "digit_share", "entropy", "parameters", "labels", "hyphens",
             "host_length", "suffix_share")
 TRAINING_URLS = 20_000
+SUFFIX_PRIOR = 20          # URLs of the overall share that every suffix starts with
 
 
 def with_host_and_path(pages: DataFrame) -> DataFrame:
@@ -100,14 +101,17 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
             .withColumn("rule", rule).withColumn("decision", decision))
     known = urls.where(F.col("decision").isNotNull()).withColumn(
         "label", (F.col("decision") == "block").cast("double"))
-    # How often hosts under a suffix were blocked.  Suffixes with fewer than 20 labelled
-    # URLs are left out, and the 1,000 most frequent bound the lookup.
-    suffixes = (known.groupBy("suffix").agg(F.avg("label").alias("blocked"), F.count("*").alias("n"))
-                .where("n >= 20").orderBy(F.desc("n"), "suffix").limit(1000).select("suffix", "blocked"))
+    # How often hosts under a suffix were blocked.  Few URLs say little, so their share is drawn
+    # towards that of all.  The counts are stored, so Spark knows their size when it picks the join.
+    suffixes = stored(known.groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count("*").alias("n")),
+                      "url-suffixes")
+    overall = suffixes.select(F.try_divide(F.sum("blocked"), F.sum("n"))).first()[0]
+    overall = 0.5 if overall is None else overall
+    smoothed = (F.col("blocked") + SUFFIX_PRIOR * overall) / (F.col("n") + SUFFIX_PRIOR)
 
     def with_suffix_share(frame: DataFrame) -> DataFrame:
-        return (frame.join(F.broadcast(suffixes), "suffix", "left")
-                .withColumn("suffix_share", F.coalesce("blocked", F.lit(0.5))))
+        return (frame.join(suffixes, "suffix", "left")
+                .withColumn("suffix_share", F.coalesce(smoothed, F.lit(overall))))
 
     sample = with_suffix_share(
         known.orderBy(F.xxhash64("url"), "page_id").limit(TRAINING_URLS)).select("label", *FEATURES).cache()

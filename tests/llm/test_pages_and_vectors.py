@@ -24,6 +24,16 @@ def test_rules_and_hosts(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages, rules=()).collect()} == {"allow"}
 
 
+def test_suffixes_of_few_urls_have_statistics(spark):
+    suffixes = [a + b for a in "abcdef" for b in "uvwxyz"]
+    rules = tuple((f"{s}/k", "block" if i % 2 else "allow") for i, s in enumerate(suffixes))
+    urls = [f"http://host.{s}/{'k' if n < 12 else 'm'}{n * 7919 % 1000:03}" for s in suffixes for n in range(16)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    free = url_filter.judge_urls(pages, rules=rules).where("rule is null").collect()
+    right = [r.verdict == ("block" if suffixes.index(r.host[-2:]) % 2 else "allow") for r in free]
+    assert len(right) == 4 * len(suffixes) and sum(right) > 0.95 * len(right)
+
+
 def test_trees_learn_from_ruled_urls(spark):
     """Invented URLs: blocked ones have long digit paths, so unruled ones like them are blocked."""
     rows = [(i, f"http://s{i % 9}.{tld}/{'7' * 30 if i % 2 else 'about'}") for i, tld in
