@@ -1,9 +1,9 @@
 """Removal of byte strings that repeat anywhere in a corpus.
 
 Every byte that lies in a 200-byte string occurring at two places is removed.  The search
-is prefix doubling, spread over the cluster: strings of 8, 16, 32 ... bytes are named by the
-pair of names of their halves, and Spark groups positions by name at growing lengths.
-Positions whose name is unique drop out; the others go on until 200 bytes are reached.
+groups strings by hash: within a task, strings are named by hashing the pair of names of their
+halves, and Spark groups by these names at three lengths: 32, 193 and 200 bytes.  Strings whose
+name is unique drop out.  No suffix array is built and no ranks are sorted.
 
 One row per byte would be far too many, so windows of 200 bytes are ranked in runs:
 
