@@ -13,6 +13,7 @@ copies resemble each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,13 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridspark.llm.components import connected_components
-from gridspark.llm.shingles import shingle_hashes
 from gridspark.llm.tables import read_table, row_key, stored
 
 COMMON_SHARE = 1 / 2000     # shingles in more of the documents are looked up last
+WORDS_AT_ONCE = 1 << 16
 SHINGLES_AT_ONCE = 2_000_000
 GROUP_SHINGLES = 1_000_000  # of one group that are held in one task
 LEADERS = 8                 # documents of a group that also join the groups of their other shingles
+_CODES = np.random.default_rng(42).integers(0, 1 << 64, 256, np.uint64)     # one number a byte value
+_MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
 def shared_at_least(size: int | Column, percent: int) -> int | Column:
@@ -40,8 +43,40 @@ def looked_up(size: int | Column) -> int | Column:
     return 1 + (F.floor(size / 20).cast("int") if isinstance(size, Column) else size // 20)
 
 
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2**64, and their inverses."""
+    base = 0x9E3779B97F4A7C15
+    factors = np.full((2, size), [[base], [pow(base, -1, 1 << 64)]], np.uint64)
+    factors[:, 0] = 1
+    return tuple(np.multiply.accumulate(factors, axis=1))
+
+
+def _run_hashes(words: list[bytes], words_each: int) -> np.ndarray:
+    """A hash of each run of ``words_each`` words, from running sums over all characters."""
+    text = np.frombuffer(b" ".join(words), np.uint8)
+    power, inverse = _powers(1 << len(text).bit_length())
+    sums = np.append(np.uint64(0), np.cumsum(_CODES[text] * power[:len(text)], dtype=np.uint64))
+    gaps, count = np.flatnonzero(text == 32), max(len(words) - words_each + 1, 1)
+    starts, ends = np.append(0, gaps + 1)[:count], np.append(gaps, len(text))[-count:]
+    found = (sums[ends] - sums[starts]) * inverse[starts]
+    found ^= found >> np.uint64(32)
+    found *= _MIX
+    return found ^ (found >> np.uint64(29))
+
+
 def shingle_set(text: str | None, words_each: int) -> np.ndarray:
-    return np.unique(shingle_hashes(text, words_each)).view(np.int64)
+    """Sorted hashes of the distinct runs of ``words_each`` words, or of all words if there are fewer.
+
+    Words are separated by ASCII white space, with A-Z lower-cased.
+    """
+    words = (text or "").encode().lower().split()
+    if not words:
+        return np.zeros(0, np.int64)
+    found = np.concatenate([_run_hashes(words[at:at + WORDS_AT_ONCE + words_each - 1], words_each)
+                            for at in range(0, max(len(words) - words_each + 1, 1), WORDS_AT_ONCE)]).view(np.int64)
+    found.sort()
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def common_shingles(docs: DataFrame, words_each: int) -> pd.Series:
@@ -141,14 +176,15 @@ def linking_edges(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
 
 
 def shared_shingles(marked: DataFrame, percent: int) -> DataFrame:
-    """``shingle``, ``node``, ``n`` and ``holders`` for rare shingles that several sets hold.
+    """``shingle``, ``node``, ``n`` and ``holders`` (documents) for rare shingles that several sets hold.
 
     Sets that share too few of them to be similar to any other are left out.
     """
+    holding = Window.partitionBy("shingle")
     every = (marked.where("n > 0").select("node", "n", F.explode("rare").alias("shingle"))
-             .repartition("shingle").dropDuplicates(["shingle", "node"])
-             .withColumn("holders", F.count("*").over(Window.partitionBy("shingle"))).where("holders > 1"))
-    every = stored(every, "shared-shingles")
+             .select("*", F.count("*").over(holding).alias("holders"), F.min("node").over(holding).alias("low"),
+                     F.max("node").over(holding).alias("high")))
+    every = stored(every.where("low < high").drop("low", "high").distinct(), "shared-shingles")
     enough = every.groupBy("node", "n").count().where(F.col("count") >= looked_up(shared_at_least(F.col("n"), percent)))
     return stored(every.join(enough.select("node"), "node", "left_semi"), "shared-shingles")
 
