@@ -5,9 +5,9 @@ groups that hold enough of a document's shingles are opened.  Documents are look
 their rarest shingles alone: two similar sets share a number of them that follows from
 their sizes, so nothing is lost.  Equal sets are one node of the search.
 
-A first pass links documents inside their own group.  The second one lets documents look
-into all groups of other components, which leaves little to compare where thousands of
-copies resemble each other.
+A first pass links documents inside their own group.  In the second one documents look into
+other groups, but only for documents that are not connected to them yet, which leaves little to
+compare where thousands of copies resemble each other.
 """
 
 from __future__ import annotations
@@ -204,72 +204,80 @@ def sets_of_nodes(docs: DataFrame, marked: DataFrame, shared: DataFrame, words_e
                   .dropDuplicates(["node"]), "shingle-sets")
 
 
-def links_inside_groups(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Edges (``a``, ``b``) inside groups of documents with the same most widely shared shingle.
+def grouped_nodes(shared: DataFrame) -> DataFrame:
+    """``group``, ``block``, ``node`` and ``n``: each node joins the group of its most widely shared shingle.
 
-    Large groups are cut into blocks.  A few leaders of each group visit all blocks of the
-    groups that their other shingles name, which ties blocks and groups of one family together.
+    Groups too large for one task are cut into blocks.
+    """
+    home = stored(shared.groupBy("node", "n").agg(F.max(F.struct("holders", "shingle"))["shingle"].alias("group")),
+                  "document-groups")
+    blocks = home.groupBy("group").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("blocks"))
+    return stored(home.join(blocks, "group").select(
+        "group", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), "node", "n"), "document-groups")
+
+
+def links_inside_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Edges (``a``, ``b``) that connect all similar nodes of one block of a group.
+
+    A few leaders of each group visit all blocks of the groups that their other shingles
+    name, which ties the blocks and groups of one family together.
     """
     def link(block: pd.DataFrame) -> pd.DataFrame:
         nodes = block["node"].to_numpy()
         found = np.array(linking_edges(block["shingles"].to_list(), percent), np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": nodes[found[:, 0]], "b": nodes[found[:, 1]]})
 
-    home = stored(shared.groupBy("node", "n").agg(F.max(F.struct("holders", "shingle"))["shingle"].alias("shingle")),
-                  "document-groups")
-    blocks = home.groupBy("shingle").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).cast("int").alias("blocks"))
-    by_hash = Window.partitionBy("shingle").orderBy(F.xxhash64("node"), "node")
-    leaders = home.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= LEADERS).select("node")
-    guests = (shared.join(leaders, "node", "left_semi").withColumn("place", F.row_number().over(by_hash))
-              .where(F.col("place") <= 2 * LEADERS).join(blocks, "shingle")
-              .select("shingle", "node", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
-    members = home.join(blocks, "shingle").select(
-        "shingle", "node", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
-    placed = members.union(guests).distinct()
-    return placed.join(sets, "node").groupBy("shingle", "block").applyInPandas(link, "a long, b long")
-
-
-def links_between_components(shared: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Edges from documents to similar ones of other components, one for each group opened.
-
-    The groups are components, cut into blocks where they are large.  Members of smaller
-    components look into larger ones.
+    by_hash = Window.partitionBy("group").orderBy(F.xxhash64("node"), "node")
+    leaders = groups.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= LEADERS).select("node")
+    guests = (shared.withColumnRenamed("shingle", "group").join(leaders, "node", "left_semi")
+              .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= 2 * LEADERS)
+              .join(groups.select("group", "block").distinct(), "group"))
+    placed = groups.select("group", "block", "node").union(guests.select("group", "block", "node")).distinct()
+    return placed.join(sets, "node").groupBy("group", "block").applyInPandas(link, "a long, b long")
+
+
+def links_between_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame, components: DataFrame,
+                         percent: int) -> DataFrame:
+    """Edges from nodes to similar ones in other groups, as far as ``components`` do not connect them yet.
+
+    The matrix holds, for each shingle and block of a group, the sizes and components of the
+    nodes behind it.  A node asks the later blocks that share enough of its shingles.
     """
     def look(block: pd.DataFrame) -> pd.DataFrame:
-        asks = block["asks"].to_numpy()
-        asked, held = block[asks], block[~asks]
-        matrix, nodes = Matrix(held["shingles"].to_list()), held["node"].to_numpy()
-        found = [(node, nodes[near[0]]) for node, own in zip(asked["node"], asked["shingles"])
-                 if len(near := matrix.similar(own, percent))]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    nodes = (shared.select("node", "n").distinct().join(components, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
-    size = nodes.groupBy("component").agg(F.count("*").alias("size"), F.ceil(F.sum("n") / GROUP_SHINGLES)
-                                          .cast("int").alias("blocks"))
-    placed = stored(nodes.join(size, "component").withColumn(
-        "block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).drop("blocks"), "document-groups")
+        asked, held = block[block["asks"]], block[~block["asks"]]
+        matrix, nodes, family = Matrix(held["shingles"].to_list()), held["node"].to_numpy(), held["component"].to_numpy()
+        found = [np.zeros((0, 2), np.int64)]
+        for node, own, component in zip(asked["node"], asked["shingles"], asked["component"]):
+            near = matrix.similar(own, percent)
+            near = near[family[near] != component]
+            near = near[np.unique(family[near], return_index=True)[1]]
+            found.append(np.column_stack((np.full(len(near), node), nodes[near])))
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+    placed = stored(groups.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")),
+                    "document-groups")
     rows = shared.select("shingle", "node").join(placed, "node")
     mixed = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rows = stored(rows.join(mixed.select("shingle"), "shingle", "left_semi"), "mixed-shingles")
-    matrix = (rows.groupBy("shingle", F.col("component").alias("other"), F.col("size").alias("other_size"),
-                           F.col("block").alias("other_block"))
-              .agg(F.min("n").alias("least"), F.max("n").alias("most")))
+    matrix = (rows.groupBy("shingle", F.col("group").alias("to_group"), F.col("block").alias("to_block"))
+              .agg(F.min("n").alias("least"), F.max("n").alias("most"),
+                   F.min("component").alias("low"), F.max("component").alias("high")))
     needed = shared_at_least(F.col("n"), percent)
     pairs = (rows.join(matrix, "shingle")
-             .where("size < other_size or (size = other_size and component < other)")
+             .where("group < to_group or (group = to_group and block < to_block)")
+             .where("low <> component or high <> component")
              .where((F.col("most") >= needed) & (shared_at_least(F.col("least"), percent) <= F.col("n")))
-             .groupBy("node", "n", "other", "other_block").count().where(F.col("count") >= looked_up(needed)))
-    pairs = stored(pairs.select("node", "n", F.col("other").alias("component"), F.col("other_block").alias("block")),
-                   "groups-to-open")
-    # Many documents may ask one group; they are dealt to several tasks, which all hold the group.
-    asked = pairs.groupBy("component", "block").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).cast("int").alias("tasks"))
-    asking = pairs.join(asked, ["component", "block"]).select(
-        "component", "block", F.pmod(F.xxhash64("node"), "tasks").cast("int").alias("task"), "node", F.lit(True).alias("asks"))
-    holding = placed.join(asked, ["component", "block"]).select(
-        "component", "block", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), "node",
+             .groupBy("node", "n", "component", "to_group", "to_block").count().where(F.col("count") >= looked_up(needed)))
+    pairs = stored(pairs.selectExpr("to_group as group", "to_block as block", "node", "n", "component"), "groups-to-open")
+    # Many nodes may ask one block; they are dealt to several tasks, which all hold the block.
+    tasks = pairs.groupBy("group", "block").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).cast("int").alias("tasks"))
+    asking = pairs.join(tasks, ["group", "block"]).select(
+        "group", "block", F.pmod(F.xxhash64("node"), "tasks").cast("int").alias("task"), "node", "component",
+        F.lit(True).alias("asks"))
+    holding = placed.join(tasks, ["group", "block"]).select(
+        "group", "block", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), "node", "component",
         F.lit(False).alias("asks"))
-    return (asking.union(holding).join(sets, "node").groupBy("component", "block", "task")
+    return (asking.union(holding).join(sets, "node").groupBy("group", "block", "task")
             .applyInPandas(look, "a long, b long"))
 
 
@@ -285,15 +293,17 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     marked = stored(marked_documents(docs, words_each, percent), "marked-documents")
     shared = shared_shingles(marked, percent)
     sets = sets_of_nodes(docs, marked, shared, words_each)
-    inside = stored(links_inside_groups(shared, sets, percent), "shingle-links")
-    between = links_between_components(shared, sets, connected_components(inside), percent)
+    groups = grouped_nodes(shared)
+    inside = stored(links_inside_groups(shared, sets, groups, percent), "shingle-links")
+    between = links_between_groups(shared, sets, groups, connected_components(inside), percent)
     components = connected_components(inside.union(stored(between, "shingle-links")))
-    named = (marked.select("doc_id", "n", "node").join(components, "node", "left")
+    named = (marked.groupBy("node").agg(F.min("doc_id").alias("lowest")).join(components, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
-    lowest = named.groupBy("component").agg(F.min("doc_id").alias("lowest"))
-    return named.join(lowest, "component").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("lowest")).otherwise(F.col("doc_id"))
-        .alias("component_id"))
+    lowest = named.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    names = stored(named.join(lowest, "component").select("node", "component_id"), "component-names")
+    return marked.join(names, "node").select(
+        "doc_id", F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def document_families(spark: SparkSession, data_root: str) -> DataFrame:
