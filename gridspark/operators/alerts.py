@@ -48,6 +48,16 @@ def detect_alerts(readings: DataFrame, low=FREQUENCY_LOW, high=FREQUENCY_HIGH) -
     return readings.where(alert_rule(low, high)).withColumn("alert_type", alert_type())
 
 
+def overvoltage_threshold(factor: float = 1.15) -> F.Column:
+    """Exact limit of the mean voltage, ``factor`` x ``nominal_voltage_kv``."""
+    return F.col("nominal_voltage_kv").cast("decimal(20,6)") * _dec(factor)
+
+
+def peak_threshold(factor: float = 0.8) -> F.Column:
+    """Exact limit of a region's consumption, ``factor`` x ``total_capacity_mw``."""
+    return F.col("total_capacity_mw").cast("decimal(20,6)") * _dec(factor)
+
+
 def overvoltage_windows(events: DataFrame, nodes: DataFrame, voltages: DataFrame,
                         time_col: str = "event_time", window: str = "1 minute",
                         factor: float = 1.15) -> DataFrame:
@@ -61,7 +71,7 @@ def overvoltage_windows(events: DataFrame, nodes: DataFrame, voltages: DataFrame
     agg = (joined.groupBy(F.window(time_col, window).alias("w"), "node_id", "node_type",
                           "nominal_voltage_kv")
            .agg(F.sum("voltage_kv").alias("_sum"), F.count("voltage_kv").alias("_n")))
-    threshold = F.col("nominal_voltage_kv").cast("decimal(20,6)") * _dec(factor)
+    threshold = overvoltage_threshold(factor)
     # mean > threshold, compared without dividing: sum > threshold x count
     above = F.col("_sum") > threshold * F.col("_n")
     return (agg.where(above & (F.col("_n") > 0))
@@ -79,7 +89,7 @@ def peak_demand_windows(events: DataFrame, nodes: DataFrame, capacity: DataFrame
     joined = placed.join(capacity, "region", "inner")
     agg = (joined.groupBy(F.window(time_col, window).alias("w"), "region", "total_capacity_mw")
            .agg(F.sum("consumption_mwh").alias("_sum")))
-    threshold = F.col("total_capacity_mw").cast("decimal(20,6)") * _dec(factor)
+    threshold = peak_threshold(factor)
     is_peak = F.col("_sum").cast("decimal(30,10)") > threshold
     out = agg.where(is_peak) if only_peaks else agg
     return out.select(F.col("w.end").alias("window_end"), "region",

@@ -42,3 +42,18 @@ def top_outage_nodes(episodes: DataFrame, nodes: DataFrame, k: int = 5) -> DataF
             .limit(k)
             .select("node_id", "node_name", "node_type", "region", "total_outage_hours",
                     "total_outage_events"))
+
+
+def regional_outage_timeline(episodes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per region and UTC hour, how many nodes and how much of their capacity were out.
+
+    A node is out in every hour that its episode touches, hours without a reading included, and
+    counts once however many of its episodes an hour holds.  Nodes that are unknown or have no
+    region drop out; a missing capacity counts as 0.
+    """
+    hours = F.sequence(F.date_trunc("hour", "episode_start"), F.date_trunc("hour", "episode_end"), F.expr("INTERVAL 1 HOUR"))
+    out = episodes.select("node_id", F.explode(hours).alias("hour")).distinct()
+    placed = with_node_attributes(out, nodes, ["region", "node_type", "node_name", "capacity_mw"], ["region", "capacity_mw"])
+    return (placed.where(F.col("region").isNotNull()).groupBy("region", "hour")
+            .agg(F.count(F.lit(1)).alias("nodes_out"),
+                 F.coalesce(F.sum("capacity_mw"), F.lit(0)).cast("decimal(20,2)").alias("capacity_out_mw")))

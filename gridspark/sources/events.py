@@ -12,6 +12,8 @@ from gridspark.functions.columns import EVENT_TIMESTAMP_PATTERN, parse_utc_times
 
 # Exact decimal type measures are decoded into before comparisons and aggregation.
 DECODED_MEASURE_TYPE = "decimal(38,12)"
+# Frequencies are compared with the limits of the normal band to the last digit, never summed.
+DECODED_FREQUENCY_TYPE = "decimal(38,18)"
 
 
 def read_event_log_stream(spark: SparkSession, root: str, table: str = "grid_events",
@@ -39,7 +41,8 @@ def _measure(name: str, dtype: str):
     return F.when(plain_number(text), text.try_cast(dtype)).alias(name)
 
 
-def decode_events(log: DataFrame, measure_type: str = DECODED_MEASURE_TYPE) -> DataFrame:
+def decode_events(log: DataFrame, measure_type: str = DECODED_MEASURE_TYPE,
+                  frequency_type: str = DECODED_FREQUENCY_TYPE) -> DataFrame:
     """Typed readings from events whose body is a valid JSON object.
 
     event_time is the arrival (enqueued) time.  Measures are the body's strings read
@@ -54,7 +57,7 @@ def decode_events(log: DataFrame, measure_type: str = DECODED_MEASURE_TYPE) -> D
         F.col("_b.reading_id").alias("reading_id"), F.col("_b.node_id").alias("node_id"),
         parse_utc_timestamp(F.col("_b.timestamp"), EVENT_TIMESTAMP_PATTERN)
         .alias("reading_timestamp"),
-        *[_measure(m, measure_type) for m in schemas.MEASURES],
+        *[_measure(m, frequency_type if m == "frequency_hz" else measure_type) for m in schemas.MEASURES],
         *[lenient_flag(F.col(f"_b.{f}")).alias(f) for f in schemas.FLAGS])
 
 

@@ -16,6 +16,7 @@ TABLE_COLUMNS = {
     "region_capacity": ["region", "total_capacity_mw"],
     "power_readings": schemas.LANDED_COLUMNS,
     "grid_events": [f.name for f in schemas.EVENT_LOG_SCHEMA.fields],
+    "delivery_log": ["batch_id", "output_name", "first_seq_no", "last_seq_no", "watermark_time", "committed_time"],
     "reading_csv_lines": ["file_name", "line_no", "line"],
     "alert_history": schemas.ALERT_COLUMNS,
 }
@@ -57,3 +58,8 @@ def csv_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def event_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "grid_events")
+
+
+def deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Batches in which the live outputs read the event log, one row per attempt."""
+    return read_table(spark, root, "delivery_log")

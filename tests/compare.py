@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 GRID_TABLES = ["grid_nodes", "nominal_voltages", "region_capacity", "power_readings",
-               "grid_events", "reading_csv_lines", "alert_history"]
+               "grid_events", "delivery_log", "reading_csv_lines", "alert_history"]
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from gridspark.plans import batch_summary, loads, warehouse
+from gridspark.plans import backfill, batch_summary, investigations, live_quality, loads, warehouse
 from tests.compare import duckdb_rows, same_rows
 
 CASES = [
@@ -61,6 +61,14 @@ CASES = [
     ("clean_readings", loads.clean_readings, loads.CLEAN_READINGS_SQL),
     ("readings_table_layout", loads.readings_table_layout, loads.READINGS_TABLE_LAYOUT_SQL),
     ("landed_csv_round_trip", loads.landed_csv_round_trip, loads.LANDED_CSV_ROUND_TRIP_SQL),
+    ("alert_reading_context", investigations.alert_reading_context, investigations.ALERT_READING_CONTEXT_SQL),
+    ("regional_outage_timeline", investigations.regional_outage_timeline,
+     investigations.REGIONAL_OUTAGE_TIMELINE_SQL),
+    ("node_reporting_gaps", investigations.node_reporting_gaps, investigations.NODE_REPORTING_GAPS_SQL),
+    ("node_registry_history", investigations.node_registry_history, investigations.NODE_REGISTRY_HISTORY_SQL),
+    ("readings_backfill", backfill.readings_backfill, backfill.READINGS_BACKFILL_SQL),
+    ("late_window_corrections", live_quality.late_window_corrections, live_quality.LATE_WINDOW_CORRECTIONS_SQL),
+    ("window_alert_latency", live_quality.window_alert_latency, live_quality.WINDOW_ALERT_LATENCY_SQL),
     ("node_health_scorecard", warehouse.node_health_scorecard, warehouse.NODE_HEALTH_SCORECARD_SQL),
 ]
 
@@ -96,6 +104,7 @@ LIVE_CASES = [
     ("frequency_outage_alerts", "FREQUENCY_OUTAGE_ALERTS_SQL"),
     ("late_event_audit", "LATE_EVENT_AUDIT_SQL"),
     ("stream_replay_dedup", "STREAM_REPLAY_DEDUP_SQL"),
+    ("alert_incidents", "ALERT_INCIDENTS_SQL"),
     ("land_grid_events", "LAND_GRID_EVENTS_SQL"),
     ("events_to_clean_readings", "EVENTS_TO_CLEAN_READINGS_SQL"),
     ("event_encode", "EVENT_ENCODE_SQL"),

@@ -69,16 +69,25 @@ def test_alert_batches_delivered_twice_are_not_duplicated(spark, sf001, tmp_path
 
 
 def test_replay_dedup_passes_each_reading_once_across_batches(spark, sf001, tmp_path):
+    folder, path, checkpoint = (str(tmp_path / name) for name in ("log", "first", "checkpoint"))
+    rest = _split_log(sf001, folder)
+
+    def run():
+        log = events.read_event_log_stream(spark, folder, table="grid_events_*")
+        monitoring.start_replay_dedup(events.decode_events(log), path, checkpoint, available_now=True).awaitTermination()
+
+    run()
+    pq.write_table(rest, os.path.join(folder, "grid_events_b.parquet"))
+    run()
+    # Without its commit the second batch counts as unfinished and is delivered again.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    run()
     decoded = events.decoded_as_doubles(events.decode_events(tables.event_log(spark, sf001)))
-    path = str(tmp_path / "first")
-    write = monitoring.first_arrivals_writer(path)
-    cut = decoded.agg(F.percentile_approx("seq_no", 0.5)).first()[0]
-    write(decoded.where(F.col("seq_no") <= cut), 0)
-    write(decoded.where(F.col("seq_no") > cut), 1)
-    write(decoded.where(F.col("seq_no") > cut), 1)
     out = spark.read.parquet(path).where(F.col("reading_id").isNotNull())
     expected = (decoded.where(F.col("reading_id").isNotNull()).groupBy("reading_id")
                 .agg(F.min("seq_no").alias("seq_no")))
+    assert out.select("batch_id").distinct().count() == 2
     assert sorted(map(tuple, out.select("reading_id", "seq_no").collect())) == \
         sorted(map(tuple, expected.collect()))
 
