@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -67,6 +68,17 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _merged(spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The (start, end) stretches that sorted ``spans`` cover."""
+    stretches: list[tuple[int, int]] = []
+    for start, _, end in spans:
+        if stretches and start <= stretches[-1][1]:
+            stretches[-1] = (stretches[-1][0], max(end, stretches[-1][1]))
+        else:
+            stretches.append((start, end))
+    return stretches
+
+
 def random_like(token: str) -> str:
     """Random characters, as many as in ``token`` and from the same alphabets; the same on every call."""
     kinds = [string.digits, "abcdef" if re.fullmatch("[^g-z]*", token) else string.ascii_lowercase,
@@ -97,20 +109,26 @@ class NoveltyScan:
 
     def spans(self, text: str, covered: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """Novel tokens that overlap no span of ``covered``."""
-        found, past = [], 0
+        # One pass: the next token is looked for only once all sensitive words before it are done.
+        found, past, token = [], 0, _TOKEN.search(text)
+        blocked = _merged(covered)
         for sensitive in _SENSITIVE.finditer(text):
-            last = sensitive.end() + REACH_CHARS
-            for m in _TOKEN.finditer(text, max(past, sensitive.end())):
-                if m.start() > last:
+            last, at = sensitive.end() + REACH_CHARS, max(past, sensitive.end())
+            while token:
+                start, end = token.span()
+                if start < at:
+                    token = _TOKEN.search(text, at)
+                    continue
+                if start > last:
                     break
-                past = m.end()
-                if any(start < m.end() and m.start() < end for start, _, end in covered):
+                past = at = end
+                before = bisect_left(blocked, (end,)) - 1
+                if before >= 0 and blocked[before][1] > start:
                     continue
-                if re.search(r"\d", m[0]) and self.is_novel(
-                        text[max(0, m.start() - CONTEXT_CHARS):m.start()], m[0],
-                        text[m.end():m.end() + CONTEXT_CHARS]):
-                    found.append((m.start(), 3, m.end()))
-                    last = m.end() + REACH_CHARS       # a long key may go on in the next line
+                if re.search(r"\d", token[0]) and self.is_novel(
+                        text[max(0, start - CONTEXT_CHARS):start], token[0], text[end:end + CONTEXT_CHARS]):
+                    found.append((start, 3, end))
+                    last = end + REACH_CHARS               # a long key may go on in the next line
         return found
 
 
