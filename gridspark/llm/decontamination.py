@@ -2,8 +2,9 @@
 
 Windows as long as a benchmark item are fingerprinted with SimHash.  A multi-index over
 eight blocks of 8 bits finds every item whose fingerprint lies within the radius, and the
-exact weighted similarity of the shingles verifies it.  Only windows aligned with a
-shingle that the item shares are looked at: others have similarity zero.
+exact weighted similarity of the shingles verifies it.  Only windows aligned with an anchor
+are looked at: a shingle that few items hold, or one of an item's rarest.  Any similar
+passage holds at least one of its item's anchors.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ ITEMS_PER_PASS = 2000
 RADIUS = 20
 BLOCKS = 8
 BLOCK_RADIUS = RADIUS // BLOCKS
+FEW_ITEMS = 8
 _FILTER_BITS = 20
 
 
@@ -36,6 +38,17 @@ def weighted_similarity(a: Counter, b: Counter) -> float:
     return (a & b).total() / max((a | b).total(), 1)
 
 
+def anchors(shingles: list[int], holders: Counter) -> list[int]:
+    """Positions of an item's shingles where windows are aligned.
+
+    They are all that at most FEW_ITEMS items hold (``holders`` counts them), and as many of the
+    rarest as a similar passage cannot lack, so that phrases common to many items start no windows.
+    """
+    rarest = sorted(range(len(shingles)), key=lambda at: holders[shingles[at]])
+    missing = int(len(shingles) * (1 - MIN_SIMILARITY) + 1e-9)
+    return [at for place, at in enumerate(rarest) if place <= missing or holders[shingles[at]] <= FEW_ITEMS]
+
+
 class BenchmarkIndex:
     """Fingerprints and shingles of benchmark items, searchable from inside a task."""
 
@@ -47,9 +60,11 @@ class BenchmarkIndex:
         self.weights = [Counter(h.tolist()) for _, h in hashed]
         self.prints = np.array([simhash(h) for _, h in hashed], np.uint64)
         self.offsets: dict[int, set[tuple[int, int]]] = defaultdict(set)
-        for i, (_, h) in enumerate(hashed):
-            for at, value in enumerate(h.tolist()):
-                self.offsets[value].add((len(h), at))
+        holders = Counter(value for weights in self.weights for value in weights)
+        for _, h in hashed:
+            values = h.tolist()
+            for at in anchors(values, holders):
+                self.offsets[values[at]].add((len(values), at))
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         known = np.fromiter(self.offsets, np.uint64, len(self.offsets))
         self.filter[(known >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
