@@ -148,8 +148,7 @@ def rolling_7day_consumption(spark: SparkSession, root: str) -> DataFrame:
 
 def consumption_surges(spark: SparkSession, root: str) -> DataFrame:
     daily = summaries.daily_node_consumption(clean(spark, root, CONSUMPTION))
-    return trends.consumption_surges(trends.rolling_daily_consumption(daily, 7),
-                                     tables.nodes(spark, root))
+    return trends.consumption_surges(daily, tables.nodes(spark, root))
 
 
 def latest_day_per_node(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridspark import schemas
-from gridspark.operators import asof, forecast, gaps, lateness, latency, outages, registry_history
+from gridspark.operators import asof, forecast, gaps, lateness, latency, outages, registry_history, trends
 from gridspark.plans import backfill, investigations
 from gridspark.sources import csv_lines, events, tables
 
@@ -147,3 +147,18 @@ def test_latency_of_deliveries(spark):
     outputs = spark.createDataFrame([("alerts",), ("windows",), ("idle",)], "output_name string")
     rows = {r[0]: tuple(r)[1:] for r in latency.alert_latency(contributed, deliveries, outputs).collect()}
     assert rows == {"alerts": (3, 1, 1, 30.0, 40.0), "windows": (3, 1, 2, 118.0, 141.0), "idle": (0, 0, 0, None, None)}
+
+
+def test_a_day_of_exactly_the_factor_is_no_surge(spark):
+    days = [("A", 1, 55.1016), ("A", 2, 82.6524), ("B", 1, 55.1016), ("B", 2, 82.6525), ("C", 1, 10.0), ("C", 2, 10.0), ("C", 3, 40.0)]
+    daily = spark.createDataFrame(days, "node_id string, day int, daily_consumption_mwh double").selectExpr(
+        "node_id", "date_add(DATE'2024-01-01', day) AS reading_date", "daily_consumption_mwh")
+    nodes = spark.createDataFrame([(n, *r[1:]) for n in "ABC" for r in NODES], schemas.NODE_SCHEMA)
+    found = {r["node_id"]: (r["rolling_7day_avg_mwh"], r["pct_above_avg"]) for r in trends.consumption_surges(daily, nodes).collect()}
+    assert found == {"B": (68.88, 20.0), "C": (20.0, 100.0)}
+
+
+def test_moving_average_rounds_ties_up(spark):
+    daily = spark.createDataFrame([("West", 1, 933.1102), ("West", 2, 368.3198)], "region string, day int, daily_generation_mwh double")
+    rows = trends.generation_moving_avg(daily.selectExpr("region", "date_add(DATE'2024-01-01', day) AS reading_date", "daily_generation_mwh"))
+    assert [r["moving_avg_30day_mwh"] for r in rows.orderBy("reading_date").collect()] == [933.11, 650.72]
