@@ -186,7 +186,7 @@ def shared_shingles(marked: DataFrame, percent: int) -> DataFrame:
                      F.max("node").over(holding).alias("high")))
     every = stored(every.where("low < high").drop("low", "high").distinct(), "shared-shingles")
     enough = every.groupBy("node", "n").count().where(F.col("count") >= looked_up(shared_at_least(F.col("n"), percent)))
-    return stored(every.join(enough.select("node"), "node", "left_semi"), "shared-shingles")
+    return stored(every.join(stored(enough.select("node"), "shared-nodes"), "node", "left_semi"), "shared-shingles")
 
 
 def sets_of_nodes(docs: DataFrame, marked: DataFrame, shared: DataFrame, words_each: int) -> DataFrame:
@@ -196,12 +196,15 @@ def sets_of_nodes(docs: DataFrame, marked: DataFrame, shared: DataFrame, words_e
             yield pd.DataFrame({"node": batch["node"],
                                 "shingles": [shingle_set(text, words_each) for text in batch["text"]]})
 
-    wanted = (marked.join(shared.select("node").distinct(), "node", "left_semi")
-              .groupBy("node").agg(F.min("key").alias("key")))
-    texts = docs.select(row_key().alias("key"), "text").join(wanted, "key")
-    # Equal rows share a key, so a node may come more than once.
-    return stored(texts.select("node", "text").mapInPandas(collect, "node long, shingles array<long>")
-                  .dropDuplicates(["node"]), "shingle-sets")
+    # Small tables are stored before they meet the texts, so that Spark knows their size and does
+    # not shuffle the texts for them.
+    nodes = stored(shared.select("node").distinct(), "shared-nodes")
+    wanted = stored(marked.join(nodes, "node", "left_semi").groupBy("node", "key").agg(F.count("*").alias("rows"))
+                    .groupBy("node").agg(F.min(F.struct("key", "rows")).alias("first")).select("node", "first.*"), "texts-to-read")
+    texts = docs.select(row_key().alias("key"), "text").join(wanted, "key").select("node", "text", "rows")
+    # Only repeated rows share a key.
+    once = texts.where("rows = 1").union(texts.where("rows > 1").dropDuplicates(["node"]))
+    return stored(once.select("node", "text").mapInPandas(collect, "node long, shingles array<long>"), "shingle-sets")
 
 
 def grouped_nodes(shared: DataFrame) -> DataFrame:
@@ -233,7 +236,8 @@ def links_inside_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame, p
               .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= 2 * LEADERS)
               .join(groups.select("group", "block").distinct(), "group"))
     placed = groups.select("group", "block", "node").union(guests.select("group", "block", "node")).distinct()
-    return placed.join(sets, "node").groupBy("group", "block").applyInPandas(link, "a long, b long")
+    return (sets.join(stored(placed, "group-members"), "node").groupBy("group", "block")
+            .applyInPandas(link, "a long, b long"))
 
 
 def links_between_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame, components: DataFrame,
@@ -277,7 +281,7 @@ def links_between_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame,
     holding = placed.join(tasks, ["group", "block"]).select(
         "group", "block", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), "node", "component",
         F.lit(False).alias("asks"))
-    return (asking.union(holding).join(sets, "node").groupBy("group", "block", "task")
+    return (sets.join(stored(asking.union(holding), "group-members"), "node").groupBy("group", "block", "task")
             .applyInPandas(look, "a long, b long"))
 
 
