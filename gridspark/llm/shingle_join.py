@@ -12,8 +12,8 @@ compare where thousands of copies resemble each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -189,8 +189,8 @@ def shared_shingles(marked: DataFrame, percent: int) -> DataFrame:
     return stored(every.join(stored(enough.select("node"), "shared-nodes"), "node", "left_semi"), "shared-shingles")
 
 
-def sets_of_nodes(docs: DataFrame, marked: DataFrame, shared: DataFrame, words_each: int) -> DataFrame:
-    """``node`` and its ``shingles`` for the nodes of ``shared``, read from one document each."""
+def with_sets(placed: DataFrame, docs: DataFrame, marked: DataFrame, words_each: int) -> DataFrame:
+    """``placed`` (``node`` and other columns) with each node's ``shingles``, read from one of its documents."""
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"node": batch["node"],
@@ -198,13 +198,14 @@ def sets_of_nodes(docs: DataFrame, marked: DataFrame, shared: DataFrame, words_e
 
     # Small tables are stored before they meet the texts, so that Spark knows their size and does
     # not shuffle the texts for them.
-    nodes = stored(shared.select("node").distinct(), "shared-nodes")
+    placed = stored(placed, "group-members")
+    nodes = stored(placed.select("node").distinct(), "nodes-to-read")
     wanted = stored(marked.join(nodes, "node", "left_semi").groupBy("node", "key").agg(F.count("*").alias("rows"))
                     .groupBy("node").agg(F.min(F.struct("key", "rows")).alias("first")).select("node", "first.*"), "texts-to-read")
     texts = docs.select(row_key().alias("key"), "text").join(wanted, "key").select("node", "text", "rows")
     # Only repeated rows share a key.
     once = texts.where("rows = 1").union(texts.where("rows > 1").dropDuplicates(["node"]))
-    return stored(once.select("node", "text").mapInPandas(collect, "node long, shingles array<long>"), "shingle-sets")
+    return once.select("node", "text").mapInPandas(collect, "node long, shingles array<long>").join(placed, "node")
 
 
 def grouped_nodes(shared: DataFrame) -> DataFrame:
@@ -219,10 +220,11 @@ def grouped_nodes(shared: DataFrame) -> DataFrame:
         "group", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), "node", "n"), "document-groups")
 
 
-def links_inside_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def links_inside_groups(shared: DataFrame, groups: DataFrame, read_sets: Callable[[DataFrame], DataFrame],
+                        percent: int) -> DataFrame:
     """Edges (``a``, ``b``) that connect all similar nodes of one block of a group.
 
-    A few leaders of each group visit all blocks of the groups that their other shingles
+    Nodes that share too few shingles with the rest of their group are left out.  A few leaders of each group visit all blocks of the groups that their other shingles
     name, which ties the blocks and groups of one family together.
     """
     def link(block: pd.DataFrame) -> pd.DataFrame:
@@ -230,18 +232,23 @@ def links_inside_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame, p
         found = np.array(linking_edges(block["shingles"].to_list(), percent), np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": nodes[found[:, 0]], "b": nodes[found[:, 1]]})
 
+    rows = shared.select("shingle", "node").join(groups, "node")
+    elsewhere = (rows.groupBy("shingle", "group").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                 .where("low < high").select("shingle", "group"))
+    enough = (rows.join(elsewhere, ["shingle", "group"]).groupBy("group", "block", "node", "n").count()
+              .where(F.col("count") >= looked_up(shared_at_least(F.col("n"), percent))))
+    groups = stored(enough.select("group", "block", "node"), "document-groups")
     by_hash = Window.partitionBy("group").orderBy(F.xxhash64("node"), "node")
     leaders = groups.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= LEADERS).select("node")
     guests = (shared.withColumnRenamed("shingle", "group").join(leaders, "node", "left_semi")
               .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= 2 * LEADERS)
               .join(groups.select("group", "block").distinct(), "group"))
-    placed = groups.select("group", "block", "node").union(guests.select("group", "block", "node")).distinct()
-    return (sets.join(stored(placed, "group-members"), "node").groupBy("group", "block")
-            .applyInPandas(link, "a long, b long"))
+    placed = groups.union(guests.select("group", "block", "node")).distinct()
+    return read_sets(placed).groupBy("group", "block").applyInPandas(link, "a long, b long")
 
 
-def links_between_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame, components: DataFrame,
-                         percent: int) -> DataFrame:
+def links_between_groups(shared: DataFrame, groups: DataFrame, components: DataFrame,
+                         read_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Edges from nodes to similar ones in other groups, as far as ``components`` do not connect them yet.
 
     The matrix holds, for each shingle and block of a group, the sizes and components of the
@@ -281,8 +288,7 @@ def links_between_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame,
     holding = placed.join(tasks, ["group", "block"]).select(
         "group", "block", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), "node", "component",
         F.lit(False).alias("asks"))
-    return (sets.join(stored(asking.union(holding), "group-members"), "node").groupBy("group", "block", "task")
-            .applyInPandas(look, "a long, b long"))
+    return read_sets(asking.union(holding)).groupBy("group", "block", "task").applyInPandas(look, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -296,10 +302,10 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     """
     marked = stored(marked_documents(docs, words_each, percent), "marked-documents")
     shared = shared_shingles(marked, percent)
-    sets = sets_of_nodes(docs, marked, shared, words_each)
     groups = grouped_nodes(shared)
-    inside = stored(links_inside_groups(shared, sets, groups, percent), "shingle-links")
-    between = links_between_groups(shared, sets, groups, connected_components(inside), percent)
+    read_sets = partial(with_sets, docs=docs, marked=marked, words_each=words_each)
+    inside = stored(links_inside_groups(shared, groups, read_sets, percent), "shingle-links")
+    between = links_between_groups(shared, groups, connected_components(inside), read_sets, percent)
     components = connected_components(inside.union(stored(between, "shingle-links")))
     named = (marked.groupBy("node").agg(F.min("doc_id").alias("lowest")).join(components, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
