@@ -23,7 +23,7 @@ BUCKETS = 1 << 17
 NGRAM_BYTES = (4, 5, 6)
 PIECE_BYTES = 1 << 20
 MIN_STEPS = 400            # small samples are gone through more often
-PENALTY = 0.015            # for the length of each n-gram's vector, per pass over the sample
+PENALTY = 0.007            # for the length of each n-gram's vector, per pass over the sample
 
 
 def _ngram_buckets(data: np.ndarray) -> np.ndarray:
@@ -72,7 +72,7 @@ class SubwordModel:
 
 
 def fit(texts: list[str], labels: list[int], dim: int = 4, epochs: int = 8,
-        rate: float = 5.0, batch: int = 64, seed: int = 7) -> SubwordModel:
+        rate: float = 5.0, batch: int = 64, seed: int = 7, penalty: float = PENALTY) -> SubwordModel:
     """Train n-gram vectors and the softmax over their average jointly (Adagrad).
 
     Every n-gram can get a vector, however few documents hold it.  A penalty on the length of each
@@ -95,7 +95,7 @@ def fit(texts: list[str], labels: list[int], dim: int = 4, epochs: int = 8,
     bias = np.array([-prior / 2, prior / 2], np.float32)
     seen_v, seen_s, seen_b = np.full(BUCKETS, 1e-8, np.float32), np.full((dim, 2), 1e-8), np.full(2, 1e-8)
     epochs = max(epochs, MIN_STEPS * batch // len(bags))
-    penalty = PENALTY / -(-len(bags) // batch)
+    per_step = penalty / -(-len(bags) // batch)
     for epoch in range(epochs):
         order = rng.permutation(len(bags))
         step = rate * (1 - epoch / epochs)
@@ -117,7 +117,7 @@ def fit(texts: list[str], labels: list[int], dim: int = 4, epochs: int = 8,
             pace = step / np.sqrt(seen_v)
             vectors -= (pace[:, None] * change).astype(np.float32)
             length = np.sqrt((vectors ** 2).sum(1)) + 1e-12
-            vectors *= np.maximum(0, 1 - penalty * pace / length)[:, None].astype(np.float32)
+            vectors *= np.maximum(0, 1 - per_step * pace / length)[:, None].astype(np.float32)
             for value, slope, seen in ((softmax, mean.T @ error, seen_s), (bias, error.sum(0), seen_b)):
                 seen += slope ** 2
                 value -= 0.1 * step * slope / np.sqrt(seen)
@@ -125,6 +125,22 @@ def fit(texts: list[str], labels: list[int], dim: int = 4, epochs: int = 8,
     return SubwordModel((vectors @ toward).astype(np.float32), float(bias[1] - bias[0]))
 
 
+def cross_validated_loss(texts: list[str], labels: list[int], penalty: float, folds: int = 4) -> float:
+    """Mean log loss of a penalty when every fold is scored by a model of the other folds.
+
+    ``PENALTY`` is the one with the smallest loss on training documents; held-out documents
+    have no part in the choice.
+    """
+    fold = np.random.default_rng(0).permutation(len(texts)) % folds
+    losses = []
+    for left_out in range(folds):
+        model = fit([t for t, f in zip(texts, fold) if f != left_out],
+                    [y for y, f in zip(labels, fold) if f != left_out], penalty=penalty)
+        losses += [-np.log(max(s if y else 1 - s, 1e-9)) for s, y in (
+            (model.score(t), y) for t, y, f in zip(texts, labels, fold) if f == left_out)]
+    return float(np.mean(losses))
+
+
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` (score >= 0.5) per document.
 
