@@ -2,7 +2,7 @@
 
 import pytest
 
-from gridspark.plans import backfill, batch_summary, investigations, live_quality, loads, warehouse
+from gridspark.plans import backfill, batch_summary, investigations, live_quality, loads, operations, warehouse
 from tests.compare import duckdb_rows, same_rows
 
 CASES = [
@@ -69,6 +69,11 @@ CASES = [
     ("readings_backfill", backfill.readings_backfill, backfill.READINGS_BACKFILL_SQL),
     ("late_window_corrections", live_quality.late_window_corrections, live_quality.LATE_WINDOW_CORRECTIONS_SQL),
     ("window_alert_latency", live_quality.window_alert_latency, live_quality.WINDOW_ALERT_LATENCY_SQL),
+    ("daily_consumption_restatements", operations.daily_consumption_restatements,
+     operations.DAILY_CONSUMPTION_RESTATEMENTS_SQL),
+    ("hourly_load_series", operations.hourly_load_series, operations.HOURLY_LOAD_SERIES_SQL),
+    ("regional_operations_report", operations.regional_operations_report,
+     operations.REGIONAL_OPERATIONS_REPORT_SQL),
     ("node_health_scorecard", warehouse.node_health_scorecard, warehouse.NODE_HEALTH_SCORECARD_SQL),
 ]
 
