@@ -65,7 +65,11 @@ def _overwrite_dates(spark: SparkSession, rows: DataFrame, table: str, dates: li
 def refresh_hourly_store(spark: SparkSession, increment: DataFrame, clean_table: str,
                          hourly_table: str) -> list:
     """Apply newly landed rows (all arriving after the stored ones); returns the
-    touched dates."""
+    touched dates.
+
+    The summary is replaced before the clean readings.  Until these are replaced they still tell
+    which dates the readings come from, so a refresh that stopped halfway can be run again.
+    """
     winners = _dated_clean(dedup.clean_readings(increment))
     stored = spark.table(clean_table)
     ids = winners.select("reading_id")
@@ -77,8 +81,8 @@ def refresh_hourly_store(spark: SparkSession, increment: DataFrame, clean_table:
     kept = stored.where(F.col(DATE).isin(dates)).join(ids, "reading_id", "left_anti")
     # materialised before the clean table it was read from is overwritten
     rebuilt = kept.unionByName(winners).checkpoint()
-    _overwrite_dates(spark, rebuilt, clean_table, dates)
     _overwrite_dates(spark, _dated_hourly(rebuilt), hourly_table, dates)
+    _overwrite_dates(spark, rebuilt, clean_table, dates)
     return dates
 
 
