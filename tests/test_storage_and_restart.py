@@ -1,8 +1,12 @@
 """Stored layouts, checkpoint restarts and repeat-safe delivery."""
 
+import datetime as dt
+import json
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from gridspark import schemas
@@ -142,11 +146,6 @@ def test_refresh_rewrites_only_touched_dates(spark, sf001, tmp_path):
 
 
 def test_late_event_still_alerts_but_misses_its_closed_window(spark, tmp_path):
-    import datetime as dt
-    import json
-
-    import pyarrow as pa
-
     from gridspark.operators import alerts as alert_ops
 
     # made-up events for the test: one node, out-of-band frequency on every event
@@ -191,3 +190,76 @@ def test_a_stream_with_a_new_checkpoint_keeps_earlier_alerts(spark, tmp_path):
         write = monitoring.alert_table_writer(path, "alerts_by_checkpoint", checkpoint)
         write(spark.createDataFrame([(checkpoint,)], "node_id string"), 0)
     assert sorted(r.node_id for r in spark.read.parquet(path).collect()) == ["first", "second"]
+
+
+def test_two_alert_streams_deliver_side_by_side(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("north", "south")]
+    writers = [monitoring.alert_table_writer(path) for path in paths]
+    for batch_id in (0, 1):
+        for path, write in zip(paths, writers):
+            write(spark.createDataFrame([(f"{path[-5:]}{batch_id}",)], "node_id string"), batch_id)
+    for path in paths:
+        expected = [f"{path[-5:]}0", f"{path[-5:]}1"]
+        by_name = spark.table(monitoring.alert_table_name(path))
+        assert sorted(r.node_id for r in monitoring.read_alert_table(spark, path).collect()) == expected
+        assert sorted(r.node_id for r in by_name.collect()) == expected
+    with pytest.raises(ValueError):
+        monitoring.register_alert_table(spark, monitoring.alert_table_name(paths[0]), paths[1])
+
+
+@pytest.mark.parametrize("name", ["overvoltage_alerts", "peak_demand_windows", "rolling_consumption_15m",
+                                  "renewable_mix_1m", "hourly_summary_stream"])
+def test_windowed_monitors_resume_after_a_stop(spark, sf001, tmp_path, name):
+    """The log in arrival order, with a stop in the middle, gives what one batch gives."""
+    lookups = monitoring.Lookups(tables.nodes(spark, sf001), tables.nominal_voltages(spark, sf001),
+                                 tables.region_capacity(spark, sf001))
+    log = pq.read_table(os.path.join(sf001, "grid_events.parquet")).sort_by("enqueued_time")
+    # A made-up event far in the future closes the last windows of the log; its own stay open.
+    node = lookups.nodes.join(lookups.voltages, "node_type").join(lookups.capacity, "region").agg(F.min("node_id")).first()[0]
+    made_up = {"seq_no": 2**62, "partition_id": 0, "partition_key": node,
+               "enqueued_time": dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc),
+               "body": json.dumps({"reading_id": "closing", "node_id": node, "consumption_mwh": "0", "voltage_kv": "0"})}
+    closing = pa.table({f.name: pa.array([made_up[f.name]], f.type) for f in log.schema})
+    half = log.num_rows // 2
+    folder = tmp_path / "log"
+    folder.mkdir()
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        for i, part in enumerate([log.slice(0, half), pa.concat_tables([log.slice(half), closing])]):
+            pq.write_table(part, folder / f"part_{i}.parquet")
+            stream = events.decode_events(events.read_event_log_stream(spark, str(folder), table="part_*"))
+            monitoring.start_windowed(name, stream, lookups, str(tmp_path / "out"), available_now=True).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    batch = monitoring.windowed_output(name, events.decode_events(tables.event_log(spark, sf001)), lookups)
+    streamed = spark.read.schema(batch.schema).parquet(str(tmp_path / "out" / name)).select(*batch.columns)
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
+
+
+def test_a_refresh_that_stopped_halfway_can_be_run_again(spark, sf001, tmp_path, monkeypatch):
+    from gridspark.plans import refresh
+
+    landed = tables.readings(spark, sf001)
+    old = landed.where("event_time < '2024-01-15'")
+    # Made-up corrections move stored readings to other dates.
+    moved = (old.where(F.col("reading_timestamp").isNotNull()).orderBy("reading_id").limit(20)
+             .withColumns({"reading_timestamp": F.col("reading_timestamp") + F.expr("INTERVAL 40 DAYS"),
+                           "event_time": F.to_timestamp(F.lit("2030-01-01"))}))
+    names = "halfway_clean_test", "halfway_hourly_test"
+    refresh.build_hourly_store(spark, old, *names, str(tmp_path))
+    overwrite, done = refresh._overwrite_dates, []
+
+    def stops_after_one(*args):
+        if done:
+            raise RuntimeError("stopped")
+        done.append(overwrite(*args))
+
+    monkeypatch.setattr(refresh, "_overwrite_dates", stops_after_one)
+    with pytest.raises(RuntimeError):
+        refresh.refresh_hourly_store(spark, moved, *names)
+    monkeypatch.setattr(refresh, "_overwrite_dates", overwrite)
+    refresh.refresh_hourly_store(spark, moved, *names)
+    expected = refresh._dated_hourly(refresh._dated_clean(dedup.clean_readings(old.union(moved))))
+    stored = spark.table(names[1]).select(*expected.columns)
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, expected.collect()))
