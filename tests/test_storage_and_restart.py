@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridspark import schemas
 from gridspark.operators import dedup
-from gridspark.plans import loads
+from gridspark.plans import live, loads
 from gridspark.sources import events, tables
 from gridspark.streaming import monitoring
 
@@ -263,3 +263,27 @@ def test_a_refresh_that_stopped_halfway_can_be_run_again(spark, sf001, tmp_path,
     expected = refresh._dated_hourly(refresh._dated_clean(dedup.clean_readings(old.union(moved))))
     stored = spark.table(names[1]).select(*expected.columns)
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, expected.collect()))
+
+
+def _log_in_parts(root, folder):
+    """The tables under ``root`` with the event log stored as a folder of two files."""
+    os.makedirs(folder / "grid_events.parquet")
+    log = pq.read_table(os.path.join(root, "grid_events.parquet"))
+    half = log.num_rows // 2
+    for i, part in enumerate([log.slice(0, half), log.slice(half)]):
+        pq.write_table(part, folder / "grid_events.parquet" / f"part-{i}.parquet")
+    for name in ("grid_nodes", "nominal_voltages", "region_capacity"):
+        os.symlink(os.path.join(root, f"{name}.parquet"), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_an_event_log_stored_in_parts_is_streamed_whole(spark, sf001, tmp_path):
+    root = _log_in_parts(sf001, tmp_path / "tables")
+    expected = events.decode_events(tables.event_log(spark, sf001), "double", "double")
+    assert sorted(map(repr, live.event_decode(spark, root, str(tmp_path / "out")).collect())) == \
+        sorted(map(repr, expected.collect()))
+    # A part that arrives later is read when the job runs again.
+    log = pq.read_table(os.path.join(sf001, "grid_events.parquet"))
+    pq.write_table(log.slice(0, 5), os.path.join(root, "grid_events.parquet", "part-2.parquet"))
+    assert live.event_decode(spark, root, str(tmp_path / "out")).count() == \
+        events.decode_events(tables.event_log(spark, root)).count()
