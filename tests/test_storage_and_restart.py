@@ -287,3 +287,11 @@ def test_an_event_log_stored_in_parts_is_streamed_whole(spark, sf001, tmp_path):
     pq.write_table(log.slice(0, 5), os.path.join(root, "grid_events.parquet", "part-2.parquet"))
     assert live.event_decode(spark, root, str(tmp_path / "out")).count() == \
         events.decode_events(tables.event_log(spark, root)).count()
+
+
+def test_alerts_come_from_a_log_stored_in_parts(spark, sf001, tmp_path):
+    root = _log_in_parts(sf001, tmp_path / "tables")
+    expected = monitoring.alert_stream(events.decode_events(tables.event_log(spark, sf001)))
+    assert expected.count() > 0
+    assert sorted(map(repr, live.frequency_outage_alerts(spark, root, str(tmp_path / "out")).collect())) == \
+        sorted(map(repr, expected.collect()))
