@@ -295,3 +295,16 @@ def test_alerts_come_from_a_log_stored_in_parts(spark, sf001, tmp_path):
     assert expected.count() > 0
     assert sorted(map(repr, live.frequency_outage_alerts(spark, root, str(tmp_path / "out")).collect())) == \
         sorted(map(repr, expected.collect()))
+
+
+def _without_events(root, folder):
+    folder.mkdir()
+    pq.write_table(pq.read_table(os.path.join(root, "grid_events.parquet")).slice(0, 0), folder / "grid_events.parquet")
+    for name in ("grid_nodes", "nominal_voltages", "region_capacity"):
+        os.symlink(os.path.join(root, f"{name}.parquet"), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_monitoring_starts_on_an_empty_log(spark, sf001, tmp_path):
+    started = live.grid_monitoring_start(spark, _without_events(sf001, tmp_path / "tables"), str(tmp_path / "out"))
+    assert [r.delivered_rows for r in started.collect()] == [0] * 6
