@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridspark.operators import alerts, incidents
-from gridspark.streaming.monitoring import TRIGGER, first_arrivals, newly_arrived, run_trigger
+from gridspark.streaming.monitoring import TRIGGER, newly_arrived, start_first_arrivals
 
 STORE_SCHEMA = ("node_id string, incident_start timestamp, incident_end timestamp, alerts long, "
                 "outage_alerts long, batch_id long, day date, slot int")
@@ -82,6 +82,5 @@ def start_incidents(decoded: DataFrame, path: str, checkpoint: str, available_no
                     trigger: str = TRIGGER, gap_minutes: float = incidents.GAP_MINUTES) -> StreamingQuery:
     """Keep the incidents at ``path`` current with a decoded event stream; re-sent readings count once."""
     _create_store(decoded.sparkSession, path)
-    writer = (first_arrivals(decoded).writeStream.queryName("alert_incidents").outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(incident_writer(path, gap_minutes)))
-    return run_trigger(writer, available_now, trigger).start()
+    return start_first_arrivals(decoded, "alert_incidents", incident_writer(path, gap_minutes), checkpoint,
+                                available_now, trigger)

@@ -308,3 +308,12 @@ def _without_events(root, folder):
 def test_monitoring_starts_on_an_empty_log(spark, sf001, tmp_path):
     started = live.grid_monitoring_start(spark, _without_events(sf001, tmp_path / "tables"), str(tmp_path / "out"))
     assert [r.delivered_rows for r in started.collect()] == [0] * 6
+
+
+def test_replay_dedup_keeps_its_state_on_disk(spark, sf001, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    first = live.stream_replay_dedup(spark, _without_events(sf001, tmp_path / "tables"), str(tmp_path / "out"))
+    assert first.columns == schemas.DECODED_COLUMNS and first.count() == 0
+    assert "RocksDB" in (tmp_path / "out" / "_checkpoints" / "first" / "offsets" / "0").read_text()
+    assert spark.conf.get(provider) == before
