@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridspark.operators import latency, lateness
 from gridspark.plans.live import DECODED_EVENTS_CTE
+from gridspark.session import new_job_folder
 from gridspark.sources import events, tables
 
 TIMED_OUTPUTS = ["frequency_outage_alerts", "land_grid_events", "overvoltage_alerts", "peak_demand_windows",
@@ -22,10 +23,21 @@ def late_window_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_alert_latency(spark: SparkSession, root: str) -> DataFrame:
-    """Delays of each live output, measured from the stored log of its batches."""
-    contributed = latency.contributions(
-        events.decode_events(tables.event_log(spark, root)), tables.nodes(spark, root),
-        tables.nominal_voltages(spark, root), tables.region_capacity(spark, root))
+    """Delays of each live output, measured from the stored log of its batches.
+
+    All outputs look at the same events, and several steps at the same contributions; both are
+    stored, so that each event is decoded and placed in its windows once.
+    """
+    folder = new_job_folder(spark, "window_alert_latency")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    decoded = stored(events.decode_events(tables.event_log(spark, root)).select(*latency.EVENT_COLUMNS), "events")
+    contributed = stored(latency.contributions(
+        decoded, tables.nodes(spark, root), tables.nominal_voltages(spark, root),
+        tables.region_capacity(spark, root)), "contributions")
     outputs = spark.range(1).select(F.explode(F.array(*map(F.lit, TIMED_OUTPUTS))).alias("output_name"))
     return latency.alert_latency(contributed, tables.deliveries(spark, root), outputs)
 

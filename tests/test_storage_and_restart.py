@@ -317,3 +317,10 @@ def test_replay_dedup_keeps_its_state_on_disk(spark, sf001, tmp_path):
     assert first.columns == schemas.DECODED_COLUMNS and first.count() == 0
     assert "RocksDB" in (tmp_path / "out" / "_checkpoints" / "first" / "offsets" / "0").read_text()
     assert spark.conf.get(provider) == before
+
+
+def test_latency_report_decodes_the_log_once(spark, sf001):
+    from gridspark.plans import live_quality
+    report = live_quality.window_alert_latency(spark, sf001)
+    assert "from_json" not in report._jdf.queryExecution().toString()
+    assert report.count() == 6
