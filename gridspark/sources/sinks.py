@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gridspark import schemas
 
+CSV_ROWS_PER_FILE = 250_000
+
 
 def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                     sort_within: list[str] | None = None, balance: bool = True) -> None:
@@ -94,15 +96,16 @@ def landed_csv_text(landed: DataFrame) -> DataFrame:
     return landed.select(*cols)
 
 
-def export_csv(formatted: DataFrame, path: str) -> None:
+def export_csv(formatted: DataFrame, path: str, rows_per_file: int = CSV_ROWS_PER_FILE) -> None:
     """Write pre-formatted text columns as CSV files with a header line each.
 
     Quoting is already applied to the values, so rows are written as plain text, which
-    keeps commas, quotes and line breaks inside them as they are.
+    keeps commas, quotes and line breaks inside them as they are.  Such files can only be
+    read from their start, by one task each, so none has more than ``rows_per_file`` rows.
     """
     line = F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in formatted.columns])
-    # The lower 33 bits number the rows of a task, and each task writes one file.
-    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    # The lower 33 bits number the rows of a task, which starts a file every rows_per_file rows.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) % rows_per_file == 0
     header = F.lit(",".join(formatted.columns) + "\n")
     (formatted.select(F.when(first, F.concat(header, line)).otherwise(line).alias("value"))
-     .write.mode("overwrite").option("maxRecordsPerFile", 0).text(path))
+     .write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).text(path))

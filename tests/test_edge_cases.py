@@ -347,3 +347,15 @@ def test_load_audit_counts_every_stage(spark, sf001):
     counts = {r[0]: r[1] for r in warehouse.load_audit(spark, sf001).collect()}
     assert counts["power_readings"] == landed.count()
     assert counts["clean_readings"] == landed.select("reading_id").distinct().count()
+
+
+def test_csv_export_limits_the_rows_of_a_file(spark, tmp_path):
+    rows = [tuple((dict.fromkeys(schemas.LANDED_COLUMNS) | {"reading_id": f"R{i}", "region": "two\nlines"}).values())
+            for i in range(5)]
+    landed = spark.createDataFrame(rows, schemas.LANDED_SCHEMA).coalesce(1)
+    sinks.export_csv(sinks.landed_csv_text(landed), str(tmp_path / "export"), rows_per_file=2)
+    texts = [p.read_text() for p in (tmp_path / "export").glob("part-*")]
+    assert sorted(t.count('"R') for t in texts) == [1, 2, 2]
+    assert all(t.startswith("event_time,") for t in texts)
+    back = loads.read_landed_csv_strict(spark, str(tmp_path / "export")).collect()
+    assert sorted(map(tuple, back), key=lambda r: r[1]) == rows
