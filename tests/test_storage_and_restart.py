@@ -324,3 +324,20 @@ def test_latency_report_decodes_the_log_once(spark, sf001):
     report = live_quality.window_alert_latency(spark, sf001)
     assert "from_json" not in report._jdf.queryExecution().toString()
     assert report.count() == 6
+
+
+def test_one_partition_is_put_in_order_by_several_tasks(spark):
+    # Made-up events, some without a key.
+    rows = [(f"N{i % 7}" if i % 7 else None, json.dumps({"timestamp": f"2024-01-01T00:00:{i:02}Z", "reading_id": f"R{i}"}))
+            for i in range(60)]
+    encoded = spark.createDataFrame(rows, "key string, value string")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        published = events.publish_by_node(encoded, 1).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(coalesce, "true")
+    assert len({r.task for r in published}) > 1
+    in_order = [(r.key, r.value) for r in sorted(published, key=lambda r: r.position)]
+    assert sorted(r.position for r in published) == list(range(60))
+    assert in_order == sorted(rows, key=lambda r: (r[0] or "", json.loads(r[1])["timestamp"]))
