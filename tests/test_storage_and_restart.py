@@ -341,3 +341,10 @@ def test_one_partition_is_put_in_order_by_several_tasks(spark):
     in_order = [(r.key, r.value) for r in sorted(published, key=lambda r: r.position)]
     assert sorted(r.position for r in published) == list(range(60))
     assert in_order == sorted(rows, key=lambda r: (r[0] or "", json.loads(r[1])["timestamp"]))
+
+
+def test_a_log_without_files_has_no_alerts_yet(spark, tmp_path):
+    (tmp_path / "grid_events.parquet").mkdir()
+    alerts = live.frequency_outage_alerts(spark, str(tmp_path), str(tmp_path / "out"))
+    assert alerts.columns == monitoring.ALERT_COLUMNS
+    assert alerts.count() == 0
