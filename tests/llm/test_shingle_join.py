@@ -7,6 +7,8 @@ import pytest
 
 from gridspark.llm import shingle_join
 from gridspark.llm.shingle_join import linking_edges, shingle_set, similar_documents
+from gridspark.llm.tables import stored
+from gridspark.session import session_settings
 
 SCHEMA = "doc_id long, text string, node long, n string, shingle int"
 
@@ -68,3 +70,17 @@ def test_edges_connect_what_pairs_connect():
     texts = [text for _, text in corpus() if text and text.strip()]
     found = linking_edges([shingle_set(text, 4) for text in texts], 85)
     assert len(found) == len(texts) - len({c for _, _, c in components(list(enumerate(texts)), 4, 85)})
+
+
+def test_only_texts_of_placed_nodes_are_shuffled(spark, capsys):
+    docs = stored(spark.createDataFrame(corpus(), "doc_id long, text string"), "documents")
+    marked = stored(shingle_join.marked_documents(docs, 4, 85), "marked-documents")
+    placed = marked.where("n > 150").selectExpr("node", "explode(array(1, 2)) as group", "0 as block").distinct()
+    with session_settings(spark, {**shingle_join.SIFT_TEXTS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = shingle_join.with_sets(placed, docs, marked, 4)
+        found.explain()
+        rows = found.collect()
+    assert "might_contain" in capsys.readouterr().out
+    sizes = {r.node: r.n for r in marked.collect() if r.n > 150}
+    assert Counter((r.node, r.group, r.block, len(r.shingles)) for r in rows) == \
+        Counter((node, group, 0, n) for node, n in sizes.items() for group in (1, 2))
