@@ -84,3 +84,18 @@ def test_only_texts_of_placed_nodes_are_shuffled(spark, capsys):
     sizes = {r.node: r.n for r in marked.collect() if r.n > 150}
     assert Counter((r.node, r.group, r.block, len(r.shingles)) for r in rows) == \
         Counter((node, group, 0, n) for node, n in sizes.items() for group in (1, 2))
+
+
+def test_texts_are_sent_to_their_blocks_once(spark, capsys):
+    docs = stored(spark.createDataFrame(corpus(), "doc_id long, text string"), "documents")
+    marked = stored(shingle_join.marked_documents(docs, 4, 85), "marked-documents")
+    placed = marked.where("n > 0").selectExpr("node", "pmod(node, 7) as group", "0 as block").distinct()
+    keys = ["group", "block"]
+    found = shingle_join.with_sets(placed, docs, marked, 4).mapInPandas(
+        lambda batches: shingle_join.each_block(
+            batches, keys, lambda block: block.groupby(keys, as_index=False).agg(nodes=("node", "size"))),
+        "group long, block int, nodes long")
+    found.explain()
+    # Above the sets, which are eight bytes a word and do not compress, nothing is shuffled.
+    assert "Exchange" not in capsys.readouterr().out.split("ArrowEvalPython")[0]
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, placed.groupBy(*keys).count().collect()))
