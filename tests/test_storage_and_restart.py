@@ -348,3 +348,18 @@ def test_a_log_without_files_has_no_alerts_yet(spark, tmp_path):
     alerts = live.frequency_outage_alerts(spark, str(tmp_path), str(tmp_path / "out"))
     assert alerts.columns == monitoring.ALERT_COLUMNS
     assert alerts.count() == 0
+
+
+def test_a_partitioned_event_log_is_streamed_whole(spark, tmp_path):
+    # Made-up events, in a folder per broker partition; a name with a colon lies beside the log.
+    start = dt.datetime(2025, 1, 1)
+    rows = [(i, i % 2, start + dt.timedelta(seconds=i), f"N{i}", "{}") for i in range(6)]
+    log = spark.createDataFrame(rows, schemas.EVENT_LOG_SCHEMA)
+    log.write.partitionBy("partition_id").parquet(str(tmp_path / "grid_events.parquet"))
+    (tmp_path / "copied at 12:30").mkdir()
+    stream = events.read_event_log_stream(spark, str(tmp_path))
+    assert stream.schema.names == schemas.EVENT_LOG_SCHEMA.names
+    monitoring.to_files(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"), "partitioned_log",
+                        available_now=True).awaitTermination()
+    streamed = spark.read.schema(schemas.EVENT_LOG_SCHEMA).parquet(str(tmp_path / "out"))
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, log.collect()))
